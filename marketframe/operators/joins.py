@@ -1,0 +1,22 @@
+"""Join helpers with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension-like sides (requests, companies, region lists, selections) are
+# broadcast only while they stay below this many rows; beyond it the join is
+# left to a shuffle join.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The size check is a bounded job (it stops after ``max_rows + 1`` rows), so a
+    side that has grown past the bound is joined by shuffle instead of being
+    copied to every executor.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

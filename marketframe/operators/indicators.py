@@ -86,8 +86,9 @@ def with_ema(df: DataFrame, source: str = "close", target: str = "ema_20",
 
     The average is recursive (``y = (1 - a) y' + a x``), so no fixed frame is
     exact; it runs as one grouped pandas function per ticker.  A NULL value
-    repeats the previous average, and after ``k`` rows without a value the next
-    one enters with ``(d y' + a x) / (d + a)``, ``d = (1 - a) ** k``.  A ticker's
+    repeats the previous average, and a value that follows ``k - 1`` missing
+    rows enters with ``(d y' + a x) / (d + a)``, ``d = (1 - a) ** k`` (the decay
+    is accumulated row by row).  A ticker's
     group is one row per trading day, bounded by the calendar span.  When the
     input is already partitioned by ticker and sorted by (ticker, date), as
     after the other indicator windows, the grouping adds no exchange.
@@ -101,20 +102,18 @@ def with_ema(df: DataFrame, source: str = "close", target: str = "ema_20",
         x = pdf[source].to_numpy(dtype="float64", na_value=np.nan)
         y = np.full(len(x), np.nan)
         prev = np.nan
-        gap = 0
+        weight = 1.0
         decay = 1.0 - alpha
         for i in range(len(x)):
             xi = x[i]
-            if xi == xi:
-                if prev != prev:
-                    prev = xi
-                else:
-                    d = decay ** (gap + 1)
+            if prev == prev:
+                weight *= decay
+                if xi == xi:
                     if prev != xi:
-                        prev = (d * prev + alpha * xi) / (d + alpha)
-                gap = 0
-            elif prev == prev:
-                gap += 1
+                        prev = (weight * prev + alpha * xi) / (weight + alpha)
+                    weight = 1.0
+            elif xi == xi:
+                prev = xi
             y[i] = prev
         pdf[target] = y
         return pdf

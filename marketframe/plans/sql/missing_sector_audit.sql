@@ -1,0 +1,5 @@
+-- Tickers whose sector is NULL or blank after the fill rules.
+SELECT ticker, sector, count(*) AS n_bars, min(date) AS first_date, max(date) AS last_date
+FROM {{enriched_prices}}
+WHERE sector IS NULL OR regexp_matches(sector, '^[\s\x{00a0}]*$')
+GROUP BY ticker, sector

@@ -1,0 +1,4 @@
+-- The benchmark index from 2015-01-01 on, indicators over its full history.
+SELECT date, open, high, low, close, volume, ma_7, ma_10, ma_20, ma_30, ma_100, macd, rsi
+FROM {{enriched_prices}}
+WHERE ticker = '^QMX' AND date >= DATE '2015-01-01'

@@ -1,0 +1,3 @@
+SELECT 'prices' AS table_name, count(*) AS n_rows FROM {{land_price_downloads}}
+UNION ALL SELECT 'companies', count(*) FROM {{company_dimension}}
+UNION ALL SELECT 'enriched', count(*) FROM {{enriched_prices}}

@@ -1,0 +1 @@
+SELECT CAST(year(date) AS INTEGER) AS year, sector, avg(close) AS avg_price FROM {{enriched_prices}} GROUP BY 1, 2

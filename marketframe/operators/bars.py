@@ -69,6 +69,28 @@ def latest_vintage(
     )
 
 
+def latest_vintage_rows(
+    candidates: DataFrame,
+    order: tuple[str, ...] = ("requested_at", "request_id"),
+) -> DataFrame:
+    """Like ``latest_vintage`` but keeps the winning vintage columns.
+
+    A table stored with its vintages can be merged with a later batch by the
+    same rule, so an older vintage that arrives late never replaces a newer one.
+    """
+    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in VALUE_FIELDS]))
+    return (
+        candidates.groupBy("date", "ticker")
+        .agg(best.alias("best"))
+        .select(
+            *[F.col(f"best.{c}").alias(c) for c in order if c not in ("date", "ticker")],
+            "date",
+            "ticker",
+            *[F.col(f"best.{c}").alias(c) for c in VALUE_FIELDS],
+        )
+    )
+
+
 def land_prices(bars: DataFrame, requests: DataFrame) -> DataFrame:
     """The keyed prices table: every landed download, the newest vintage winning."""
     return latest_vintage(downloads_with_vintage(bars, requests)).select(*PRICE_COLUMNS)

@@ -1,0 +1,59 @@
+"""The model's feature vector: numeric features plus one 0/1 column per level.
+
+The level dictionary (month, weekday, ticker, ticker type) is fitted on all
+feature rows with levels in ascending text order and no level dropped, so it
+matches the indicator dictionary of the feature jobs.  Fitting it reads only
+the distinct levels; the encoded vectors are sparse, since there is one
+column per ticker.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketframe.operators.features import DUMMY_VARIABLES
+
+FEATURES = "features"
+
+
+def level_column(variable: str) -> str:
+    return f"{variable}_level"
+
+
+def index_column(variable: str) -> str:
+    return f"{variable}_idx"
+
+
+def with_levels(rows: DataFrame, variables: Sequence[str] = DUMMY_VARIABLES) -> DataFrame:
+    """Categorical variables as text levels (month and weekday as decimal numbers)."""
+    return rows.withColumns({level_column(v): F.col(v).cast("string") for v in variables})
+
+
+def vector_pipeline(numeric: Sequence[str], variables: Sequence[str] = DUMMY_VARIABLES) -> Pipeline:
+    indexers = [
+        StringIndexer(
+            inputCol=level_column(v), outputCol=index_column(v),
+            stringOrderType="alphabetAsc", handleInvalid="keep",
+        )
+        for v in variables
+    ]
+    encoder = OneHotEncoder(
+        inputCols=[index_column(v) for v in variables],
+        outputCols=[f"{v}_vec" for v in variables],
+        dropLast=False,
+        handleInvalid="keep",
+    )
+    assembler = VectorAssembler(
+        inputCols=list(numeric) + [f"{v}_vec" for v in variables], outputCol=FEATURES, handleInvalid="keep"
+    )
+    return Pipeline(stages=[*indexers, encoder, assembler])
+
+
+def fit_vectors(all_rows: DataFrame, numeric: Sequence[str]) -> PipelineModel:
+    """Fit the level dictionary on every row (all splits)."""
+    return vector_pipeline(numeric).fit(with_levels(all_rows))

@@ -120,14 +120,24 @@ class TableStore:
         key = tuple(key or ())
         if key and check_key:
             assert_unique_key(df, key, name)
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(name)}/v-{version}"
+        path = self.new_version_path(name)
         df.write.mode("errorifexists").parquet(path)
         n_rows = self.spark.read.parquet(path).count()
+        version = self.commit(name, path, key, n_rows)
+        log.info("stored %s version %s: %d rows", name, version.version, n_rows)
+        return version
+
+    def new_version_path(self, name: str) -> str:
+        """A fresh folder for the next version of ``name`` (nothing is written yet)."""
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.table_dir(name)}/v-{version}"
+
+    def commit(self, name: str, path: str, key: Sequence[str] = (), n_rows: int = 0) -> TableVersion:
+        """Make the fully written folder ``path`` the current version of ``name``."""
+        version = path.rsplit("/v-", 1)[-1]
         record = self.spark.createDataFrame(
             [(version, path, ",".join(key), n_rows)],
             "version string, path string, key string, n_rows long",
         ).withColumn("committed_at", F.current_timestamp())
         record.coalesce(1).write.mode("append").json(self._log_dir(name))
-        log.info("stored %s version %s: %d rows", name, version, n_rows)
-        return TableVersion(name, version, path, key, n_rows)
+        return TableVersion(name, version, path, tuple(key), n_rows)

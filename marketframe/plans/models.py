@@ -113,15 +113,10 @@ def evaluate(scored: DataFrame, name: str, thresholds: Sequence[float] = tr.THRE
     return parts[0].unionByName(parts[1])
 
 
-def compare_models(spark: SparkSession, data_dir: str, names: Sequence[str] = MODEL_NAMES,
-                   params: ModelParams | None = None, warehouse: str | None = None) -> DataFrame:
-    """Fit, save, score and evaluate each model on the shared feature table.
-
-    Returns one row per model, grain and threshold with the trade metrics;
-    every scored row counts (training rows included, as the scores are
-    mostly in-sample - pass ``splits`` to ``evaluate`` for test-only metrics).
-    """
-    rows, numeric = model_rows(feature_rows(spark, data_dir))
+def compare_on_features(spark: SparkSession, features: DataFrame, names: Sequence[str] = MODEL_NAMES,
+                        params: ModelParams | None = None, warehouse: str | None = None) -> DataFrame:
+    """Fit, save, score and evaluate each model on one (checkpointed) feature table."""
+    rows, numeric = model_rows(features)
     reports = None
     for name in names:
         scored = _fit_save_score(spark, rows, numeric, name, params, warehouse)
@@ -131,6 +126,18 @@ def compare_models(spark: SparkSession, data_dir: str, names: Sequence[str] = MO
     return reports
 
 
+def compare_models(spark: SparkSession, data_dir: str, names: Sequence[str] = MODEL_NAMES,
+                   params: ModelParams | None = None, warehouse: str | None = None) -> DataFrame:
+    """Fit, save, score and evaluate each model on the shared feature table.
+
+    Returns one row per model, grain and threshold with the trade metrics;
+    every scored row counts (training rows included, as the scores are
+    mostly in-sample - use ``evaluate(..., splits=("test",))`` for
+    out-of-sample metrics).
+    """
+    return compare_on_features(spark, feature_rows(spark, data_dir), names, params, warehouse)
+
+
 def with_retries(step: Callable[[], DataFrame], what: str, attempts: int = 3, wait_seconds: float = 1.0) -> DataFrame:
     """Run ``step`` up to ``attempts`` times; re-raise the last failure."""
     for attempt in range(1, attempts + 1):

@@ -116,12 +116,19 @@ def one_row_per_ticker(rows: DataFrame) -> DataFrame:
 
 def company_dimension(pages: DataFrame) -> DataFrame:
     """Six-column company table keyed by ticker from fetched list pages."""
-    return one_row_per_ticker(company_rows(raw_company_rows(latest_pages_with_table(pages))))
+    return companies_from_raw(raw_company_rows(latest_pages_with_table(pages)))
 
 
-def founded_quarantine(pages: DataFrame) -> DataFrame:
+def companies_from_raw(raw: DataFrame) -> DataFrame:
+    return one_row_per_ticker(company_rows(raw))
+
+
+def quarantine_from_raw(raw: DataFrame) -> DataFrame:
     """Company rows whose Founded text has no leading four-digit year."""
-    rows = company_rows(raw_company_rows(latest_pages_with_table(pages)))
-    return rows.where(F.col("founded_year").isNull()).select(
+    return company_rows(raw).where(F.col("founded_year").isNull()).select(
         "page_id", "row_index", "ticker", F.col("founded_text").alias("founded")
     )
+
+
+def founded_quarantine(pages: DataFrame) -> DataFrame:
+    return quarantine_from_raw(raw_company_rows(latest_pages_with_table(pages)))

@@ -96,10 +96,14 @@ def company_dimension(
     """
     pages = landing.listing_pages(spark, data_dir)
     store = TableStore(spark, warehouse)
-    companies = company_ops.company_dimension(pages)
-    stored = store.write("companies", companies, key=schemas.COMPANY_KEY)
-    store.write("companies_founded_quarantine", company_ops.founded_quarantine(pages))
-    store.write("companies_row_audit", row_audit(company_ops.latest_pages_with_table(pages)))
+    # The pages are parsed once for the table and both side reports.
+    latest = company_ops.latest_pages_with_table(pages).persist()
+    raw = company_ops.raw_company_rows(latest).persist()
+    stored = store.write("companies", company_ops.companies_from_raw(raw), key=schemas.COMPANY_KEY)
+    store.write("companies_founded_quarantine", company_ops.quarantine_from_raw(raw))
+    store.write("companies_row_audit", row_audit(latest))
+    raw.unpersist()
+    latest.unpersist()
     result = spark.read.parquet(stored.path)
     csv_files.write_companies_csv(result, f"{store.table_dir('companies_csv')}/companies.csv")
     if snapshot_date:

@@ -82,3 +82,23 @@ def test_late_old_vintage_never_wins(spark):
     )
     got = bar_ops.land_prices(bars, req).collect()
     assert len(got) == 1 and got[0]["close"] == 10.0 and got[0]["volume"] == 5
+
+
+def test_prices_csv_round_trip_rounds_to_six_digits(spark, odd):
+    from marketframe.plans import enrich
+
+    back = {(r["date"], r["ticker"]): r for r in enrich.prices_csv_round_trip(spark, odd).collect()}
+    orig = {(r["date"], r["ticker"]): r for r in enrich.price_indicators(spark, odd).collect()}
+    assert back.keys() == orig.keys()
+    numeric = ["open", "high", "low", "close", "volume", "ma_10", "ma_20", "ema_20", "momentum",
+               "volatility", "next_day_return"]
+    for k, o in orig.items():
+        b = back[k]
+        for c in numeric:
+            if o[c] is None:
+                assert b[c] is None
+                continue
+            want = float("%.6g" % o[c])
+            if c == "volume":
+                want = round(want)
+            assert b[c] == pytest.approx(want, rel=2e-6, abs=1e-300), (k, c, o[c], b[c])

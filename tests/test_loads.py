@@ -98,7 +98,17 @@ def test_prices_csv_round_trip_rounds_to_six_digits(spark, odd):
             if o[c] is None:
                 assert b[c] is None
                 continue
-            want = float("%.6g" % o[c])
-            if c == "volume":
-                want = round(want)
-            assert b[c] == pytest.approx(want, rel=2e-6, abs=1e-300), (k, c, o[c], b[c])
+            wants = {_six_digits(o[c], "half_even"), _six_digits(o[c], "half_up")}
+            assert any(b[c] == pytest.approx(w, rel=1e-12, abs=1e-300) for w in wants), (k, c, o[c], b[c])
+
+
+def _six_digits(v, mode):
+    """v rounded to 6 significant digits of its shortest decimal form (either rule on a tie)."""
+    from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
+
+    d = Decimal(repr(float(v)))
+    if d == 0:
+        return 0.0
+    exp = d.adjusted() - 5
+    q = d.quantize(Decimal(1).scaleb(exp), rounding=ROUND_HALF_UP if mode == "half_up" else ROUND_HALF_EVEN)
+    return float(q)

@@ -196,8 +196,16 @@ def lowest_drawdown(per: DataFrame, grain: str, group: Sequence[str] = ()) -> Da
 
 
 def metrics(trades: DataFrame, grain: str, group: Sequence[str] = (), stake: float = STAKE) -> DataFrame:
-    """All report columns for every group that has trades."""
+    """All report columns for every group that has trades.
+
+    The trades are read by five aggregates (totals, periods, capital,
+    Sharpe, drawdown); they are narrowed and checkpointed once, so the scored
+    input is computed a single time and the lineage is cut.
+    """
     group = list(group)
+    trades = trades.select(
+        *group, "ticker", "date", "net_pnl", "gross_pnl", "trade_success"
+    ).checkpoint(eager=True)
     totals = trade_totals(trades, group)
     per = periods(trades, grain, group)
     cap = capital(per, group, stake)

@@ -90,3 +90,8 @@ def is_blank(c: ColumnOrName) -> Column:
     """NULL, or text made only of white space (including no-break spaces)."""
     x = _c(c)
     return x.isNull() | x.rlike("^[\\s\\u00a0]*$")
+
+
+def normalized_name(name: str) -> str:
+    """Column names in lower case with spaces turned into underscores."""
+    return name.lower().replace(" ", "_")

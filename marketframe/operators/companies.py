@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.scalar import (
+    normalized_name,
     blank_to_null,
     clean_ticker,
     headquarters_region,
@@ -27,6 +28,11 @@ HEADER_FIELDS = {
 }
 
 
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to lower case with spaces turned into underscores."""
+    return df.toDF(*[normalized_name(c) for c in df.columns])
+
+
 def normalize_name(c: Column) -> Column:
     """Lower case with spaces turned into underscores."""
     return F.regexp_replace(F.lower(c), " ", "_")

@@ -6,6 +6,9 @@ drifts in column order or type fails loudly instead of binding by position.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe import schemas
@@ -46,3 +49,16 @@ def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, data_dir, "watchlists")
+
+
+def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
+    """Append batches by column name, keeping duplicates; missing columns become NULL."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def read_landed_folders(spark: SparkSession, data_dirs: Sequence[str], name: str) -> DataFrame:
+    """One landed table over several landing folders (for example one per daily run).
+
+    A multi-path read lets Spark plan the files of every folder as one scan.
+    """
+    return spark.read.schema(LANDED[name]).parquet(*[landed_path(d, name) for d in data_dirs])

@@ -112,3 +112,16 @@ def _six_digits(v, mode):
     exp = d.adjusted() - 5
     q = d.quantize(Decimal(1).scaleb(exp), rounding=ROUND_HALF_UP if mode == "half_up" else ROUND_HALF_EVEN)
     return float(q)
+
+
+def test_normalize_columns_and_union_batches(spark):
+    from marketframe.operators.companies import normalize_columns
+    from marketframe.sources.landing import union_batches
+
+    raw = spark.createDataFrame([("A", "x")], "`Symbol` string, `GICS Sector` string")
+    assert normalize_columns(raw).columns == ["symbol", "gics_sector"]
+    a = spark.createDataFrame([(1, "a")], "id int, v string")
+    b = spark.createDataFrame([("b", 2), ("b", 2)], "v string, id int")
+    c = spark.createDataFrame([(3,)], "id int")
+    got = sorted(union_batches([a, b, c]).collect(), key=lambda r: r["id"])
+    assert [(r["id"], r["v"]) for r in got] == [(1, "a"), (2, "b"), (2, "b"), (3, None)]

@@ -28,7 +28,7 @@ def trades_at(scored: DataFrame, threshold: float = 0.5, stake: float = tr.STAKE
 
 def threshold_sweep(
     scored: DataFrame,
-    model_name: str = "stand_in",
+    model_name: str = "model",
     thresholds: Sequence[float] = tr.THRESHOLDS,
     grain: str = "trade",
     stake: float = tr.STAKE,

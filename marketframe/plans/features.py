@@ -84,3 +84,16 @@ def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of every model feature and level indicator with the label."""
     features = feature_rows(spark, data_dir)
     return feat.label_correlation(features, model_feature_names(features))
+
+
+def ticker_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers and clean bars per ticker type, to audit the region lists.
+
+    One grouped count per ticker over the bars (partial aggregate), then the
+    small per-ticker table is typed and counted.
+    """
+    per_ticker = clean_bars(spark, data_dir).groupBy("ticker").agg(F.count(F.lit(1)).alias("n_bars"))
+    typed = feat.with_ticker_type(per_ticker, landing.watchlists(spark, data_dir))
+    return typed.groupBy("ticker_type").agg(
+        F.count(F.lit(1)).alias("n_tickers"), F.sum("n_bars").alias("n_bars")
+    )

@@ -24,6 +24,7 @@ KEY = ["date", "ticker"]
         ("missing_sector_audit", enrich.missing_sector_audit, ["ticker", "sector"]),
         ("ticker_history", enrich.ticker_history, ["date"]),
         ("price_indicators", enrich.price_indicators, KEY),
+        ("ticker_type_counts", features.ticker_type_counts, ["ticker_type"]),
     ],
 )
 def test_job_matches_sql(spark, odd, name, job, key):

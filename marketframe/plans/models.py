@@ -115,8 +115,16 @@ def evaluate(scored: DataFrame, name: str, thresholds: Sequence[float] = tr.THRE
 
 def compare_on_features(spark: SparkSession, features: DataFrame, names: Sequence[str] = MODEL_NAMES,
                         params: ModelParams | None = None, warehouse: str | None = None) -> DataFrame:
-    """Fit, save, score and evaluate each model on one (checkpointed) feature table."""
+    """Fit, save, score and evaluate each model on one (checkpointed) feature table.
+
+    Raises on an unknown model name or an empty feature table before fitting.
+    """
+    unknown = [n for n in names if n not in MODEL_NAMES]
+    if unknown:
+        raise ValueError(f"unknown model names {unknown}; expected some of {MODEL_NAMES}")
     rows, numeric = model_rows(features)
+    if rows.limit(1).count() == 0:
+        raise ValueError("the feature table is empty; nothing to train on")
     reports = None
     for name in names:
         scored = _fit_save_score(spark, rows, numeric, name, params, warehouse)

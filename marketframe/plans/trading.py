@@ -33,13 +33,18 @@ def threshold_sweep(
     grain: str = "trade",
     stake: float = tr.STAKE,
     cost: float = tr.ONE_WAY_COST,
+    drop_unlabeled: bool = False,
 ) -> DataFrame:
     """One report row per threshold, zeros where a threshold trades nothing.
 
     All thresholds are evaluated together: each scored row is repeated for the
-    thresholds it reaches and every metric is grouped by threshold.
+    thresholds it reaches and every metric is grouped by threshold.  Rows
+    whose 30-row-ahead growth is unknown (each ticker's last rows) trade and
+    count as misses by default; ``drop_unlabeled`` leaves them out.
     """
     spark = scored.sparkSession
+    if drop_unlabeled:
+        scored = scored.where(F.col("growth_future_30d").isNotNull())
     trades = tr.trade_pnl(tr.sweep_signals(scored, thresholds), stake, cost)
     rep = tr.metrics(trades, grain, ["threshold"], stake)
     grid = spark.createDataFrame([(float(t),) for t in thresholds], "threshold double")
@@ -173,12 +178,15 @@ def top_picks(ranked: DataFrame, k: int = 3, n: int = 20) -> DataFrame:
     return _latest_rows(ranked.where(F.col("rank") <= k), n)
 
 
-def bottom_picks(ranked: DataFrame, k: int = 3, n: int = 20) -> DataFrame:
+def bottom_picks(ranked: DataFrame, k: int = 3, n: int = 20, per_date: bool = False) -> DataFrame:
     """The k worst ranks, judged by the ticker count N of the latest date (rank >= N - k + 1).
 
     The one N of the latest date is used for every date, so thinner dates give
-    fewer or no rows.
+    fewer or no rows; ``per_date`` judges each date by its own ticker count.
     """
+    if per_date:
+        counted = ranked.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("date")))
+        return _latest_rows(counted.where(F.col("rank") >= F.col("_n") - k + 1), n)
     latest = ranked.agg(F.max("date").alias("d")).collect()[0]["d"]
     if latest is None:
         return _latest_rows(ranked, n)

@@ -125,3 +125,10 @@ def test_normalize_columns_and_union_batches(spark):
     c = spark.createDataFrame([(3,)], "id int")
     got = sorted(union_batches([a, b, c]).collect(), key=lambda r: r["id"])
     assert [(r["id"], r["v"]) for r in got] == [(1, "a"), (2, "b"), (2, "b"), (3, None)]
+
+
+def test_read_landed_folders_appends_runs(spark, tiny, odd):
+    from marketframe.sources import landing
+
+    both = landing.read_landed_folders(spark, [tiny, odd], "download_requests").count()
+    assert both == landing.download_requests(spark, tiny).count() + landing.download_requests(spark, odd).count()

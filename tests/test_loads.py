@@ -132,3 +132,15 @@ def test_read_landed_folders_appends_runs(spark, tiny, odd):
 
     both = landing.read_landed_folders(spark, [tiny, odd], "download_requests").count()
     assert both == landing.download_requests(spark, tiny).count() + landing.download_requests(spark, odd).count()
+
+
+def test_landing_ignores_order_and_partitioning(spark, odd):
+    from marketframe.sources import landing
+
+    bars = landing.bar_downloads(spark, odd)
+    requests = landing.download_requests(spark, odd)
+    base = bar_ops.land_prices(bars, requests)
+    shuffled = bar_ops.land_prices(bars.repartition(7).orderBy(F.rand(5)), requests.repartition(3))
+    doubled = bar_ops.land_prices(bars.unionByName(bars).coalesce(1), requests)
+    for other in (shuffled, doubled):
+        assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketframe.operators import features as feat
 from marketframe.operators import enrich as enrich_ops
@@ -111,3 +112,25 @@ def test_label_correlation_against_pandas(spark, tiny):
         assert got[c] == pytest.approx(x.corr(y), rel=1e-9)
     for t in pdf["ticker"].unique()[:3]:
         assert got[f"ticker_{t}"] == pytest.approx((pdf["ticker"] == t).astype(float).corr(y), rel=1e-9)
+
+
+def test_features_do_not_look_ahead_except_the_label(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    closes = [float(v) for v in 100 + rng.standard_normal(120).cumsum()]
+    wl = spark.createDataFrame([], WATCHLISTS)
+    before = feat.feature_table(_bars(spark, [("X", c, c) for c in closes]), wl)
+    changed = closes[:-1] + [closes[-1] * 1.5]
+    after = feat.feature_table(_bars(spark, [("X", c, c) for c in changed]), wl)
+    ahead = {"growth_future_30d", feat.LABEL}
+    cols = [c for c in before.columns if c not in ahead]
+    last = before.agg(F.max("date")).collect()[0][0]
+    a = before.where(F.col("date") < last).select(*cols)
+    b = after.where(F.col("date") < last).select(*cols)
+    assert a.exceptAll(b).count() == 0
+
+
+def test_rsi_stays_within_bounds(spark, odd):
+    lo, hi = enrich.enriched_table(spark, odd).agg(F.min("rsi"), F.max("rsi")).collect()[0]
+    assert 0.0 <= lo <= hi <= 100.0

@@ -134,3 +134,14 @@ def test_features_do_not_look_ahead_except_the_label(spark):
 def test_rsi_stays_within_bounds(spark, odd):
     lo, hi = enrich.enriched_table(spark, odd).agg(F.min("rsi"), F.max("rsi")).collect()[0]
     assert 0.0 <= lo <= hi <= 100.0
+
+
+def test_tickers_do_not_affect_each_other(spark, odd):
+    from marketframe.plans.ingest import clean_bars, company_table
+
+    bars = clean_bars(spark, odd)
+    companies = company_table(spark, odd)
+    one = bars.select("ticker").distinct().orderBy("ticker").first()["ticker"]
+    alone = enrich_ops.enriched_prices(bars.where(F.col("ticker") == one), companies)
+    full = enrich_ops.enriched_prices(bars, companies).where(F.col("ticker") == one)
+    assert alone.exceptAll(full).count() == 0 and full.exceptAll(alone).count() == 0

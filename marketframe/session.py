@@ -2,27 +2,44 @@
 
 Stored tables, models and lineage checkpoints live below the folder that the
 cluster names in ``spark.checkpoint.dir``.  That folder is shared by every
-executor, so a lost executor never loses a committed table.  A session that
-names no folder (a laptop or a test) gets a fresh scratch folder of its own.
+executor, so a lost executor never loses a committed table, and it stays the same
+from one session to the next, so tomorrow's run finds today's tables.  Only a
+session on a local master may do without the setting; it gets a scratch folder.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "marketframe.warehouse.dir"
+CHECKPOINT_CONF = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all machines share, the same in every session that names it."""
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if configured:
+        return configured.rstrip("/")
+    return checkpoint_root(spark)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting one only if none is set."""
+    """The session's checkpoint folder, setting one only if none is set.
+
+    Raises ``RuntimeError`` on a cluster that names no shared folder: a folder of
+    the driver's own machine would be out of reach for the executors.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="marketframe-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
@@ -32,11 +49,11 @@ def warehouse_root(spark: SparkSession, warehouse: str | None = None) -> str:
     """Folder holding stored tables and models.
 
     An explicit argument wins, then the ``marketframe.warehouse.dir`` setting,
-    then a ``warehouse`` folder inside the checkpoint folder.
+    then a ``warehouse`` folder inside the shared folder.
     """
     if warehouse:
         return warehouse.rstrip("/")
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_root(spark) + "/warehouse"
+    return shared_root(spark) + "/warehouse"

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +17,32 @@ from marketframe.llm.common import small_batches, text_or_empty
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+#: ASCII marks that always begin a token of their own after a letter or digit.
+MARKS = "!#$%&*+,-./:;=?@^_|~()[]{}\""
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they first appear, and lists the new ones."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        number = self[word] = len(self)
+        return number
+
+
 class WordTokenizer:
     """Ids of whole texts, each different word tokenized once.
 
-    Right for tokenizers whose tokens never reach over white space, such as the
-    word-end BPE.  Texts are cut at ASCII spaces and line feeds alone; any other
-    white space stays in a word and is left to the tokenizer.
+    Right for tokenizers that lower-case and whose tokens never reach over white space
+    or from a letter to a mark, such as the word-end BPE.  Texts are cut at ASCII spaces
+    and line feeds alone; other white space stays in a word and is left to the tokenizer.
     """
 
-    def __init__(self, path: str, most_chars: int = 16 << 20):
+    def __init__(self, path: str, most_chars: int = 10 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -32,36 +51,52 @@ class WordTokenizer:
         self._clear()
 
     def _clear(self) -> None:
-        self._index: dict[str, int] = {}
-        self._chars = 0
+        self._numbers, self._parts, self._chars = _Numbers(), {"": []}, 0
         self._ids = np.empty(0, np.uint32)
-        self._start = np.empty(0, np.int64)
-        self._length = np.empty(0, np.int64)
-
-    def _learn(self, words: list[str]) -> None:
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        length = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for word in ids for i in word), np.uint32, int(length.sum()))
-        self._start = np.concatenate([self._start, len(self._ids) + np.cumsum(length) - length])
+        self._start = np.empty(0, np.int32)
+        self._length = np.empty(0, np.int32)
+
+    def _learn(self) -> None:
+        """Tokenize the new words, stem and closing marks apart, since both recur."""
+        words, self._numbers.new = self._numbers.new, []
+        split = []
+        for word in words:
+            low = word.lower() if word.isascii() and "<|" not in word else word
+            stem = low.rstrip(MARKS) if "<|" not in low else low
+            split.append((stem, low[len(stem) :]))
+        parts = self._parts
+        new = list(dict.fromkeys(p for pair in split for p in pair if p not in parts))
+        if new:
+            parts.update(zip(new, [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]))
+        ids = [parts[stem] + parts[tail] if tail else parts[stem] for stem, tail in split]
+        length = np.fromiter(map(len, ids), np.int32, len(ids))
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(length.sum()))
+        self._start = np.concatenate([self._start, len(self._ids) + np.cumsum(length, dtype=np.int32) - length])
         self._length = np.concatenate([self._length, length])
         self._ids = np.concatenate([self._ids, flat])
-        self._index.update(zip(words, range(len(self._index), len(self._index) + len(words))))
         self._chars += sum(map(len, words))
 
     def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
         if self._chars > self._most_chars:
             self._clear()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        index = self._index
-        new = dict.fromkeys(word for words in split for word in words if word not in index)
-        if new:
-            self._learn(list(new))
-        for words in split:
-            which = np.fromiter(map(index.__getitem__, words), np.int64, len(words))
+        number = self._numbers.__getitem__
+        numbered = []
+        for text in texts:
+            words = text.replace("\n", " ").split(" ")
+            numbered.append(np.fromiter(map(number, words), np.int32, len(words)))
+        if self._numbers.new:
+            self._learn()
+        for which in numbered:
             length = self._length[which]
-            shift = self._start[which] - (np.cumsum(length) - length)
-            yield self._ids[np.repeat(shift, length) + np.arange(int(length.sum()))]
+            upto = np.cumsum(length, dtype=np.int64)
+            yield self._ids[np.repeat(self._start[which] - (upto - length), length) + np.arange(upto[-1])]
+
+
+@cache
+def tokenizer_at(path: str) -> WordTokenizer:
+    """One tokenizer for each Python worker, so that tasks share what it has learnt."""
+    return WordTokenizer(path)
 
 
 def pieces(docs: DataFrame, tokenizer: str, most: int = 2048, end_id: int = 0) -> DataFrame:
@@ -72,7 +107,7 @@ def pieces(docs: DataFrame, tokenizer: str, most: int = 2048, end_id: int = 0) -
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        words = tokenizer_at(tokenizer)
         for batch in small_batches(batches, "text"):
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode_all(batch.column("text").to_pylist())):

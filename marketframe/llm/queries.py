@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import mixing, packing, sharding, tokens
+from marketframe.llm import mixing, packing, sharding, simhash, tokens
 from marketframe.llm.common import table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -31,3 +31,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the weighted mix of sources takes."""
     return mixing.mix_report(table(spark, data_dir, "documents"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(table(spark, data_dir, "documents"), shingle=3, radius=3)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import mixing, packing, sharding, simhash, tokens
+from marketframe.llm import mixing, packing, pii, sharding, simhash, tokens
 from marketframe.llm.common import table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -37,3 +37,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(table(spark, data_dir, "documents"), shingle=3, radius=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail addresses, IP addresses, cards and phone numbers in every document.
+
+    The counts and the digest cover what the patterns find; ``spans`` also has what
+    consistent labelling adds.
+    """
+    return pii.personal_data(table(spark, data_dir, "documents"))

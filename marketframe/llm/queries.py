@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import mixing, packing, pii, sharding, simhash, tokens
+from marketframe.llm import mixing, packing, pii, quality, sharding, simhash, tokens
 from marketframe.llm.common import table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -46,3 +46,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     consistent labelling adds.
     """
     return pii.personal_data(table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learnt from two thirds of the labels."""
+    docs = table(spark, data_dir, "documents")
+    scored = quality.score(docs, quality.fit(docs, table(spark, data_dir, "labels")))
+    return scored.select("doc_id", quality.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,7 @@ class WordTokenizer:
     and line feeds alone; other white space stays in a word and is left to the tokenizer.
     """
 
-    def __init__(self, path: str, most_chars: int = 10 << 20):
+    def __init__(self, path: str, most_chars: int = 6 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -51,7 +51,7 @@ class WordTokenizer:
         self._clear()
 
     def _clear(self) -> None:
-        self._numbers, self._parts, self._chars = _Numbers(), {"": []}, 0
+        self._numbers, self._parts, self._chars = _Numbers(), {"": b""}, 0
         self._ids = np.empty(0, np.uint32)
         self._start = np.empty(0, np.int32)
         self._length = np.empty(0, np.int32)
@@ -67,10 +67,10 @@ class WordTokenizer:
         parts = self._parts
         new = list(dict.fromkeys(p for pair in split for p in pair if p not in parts))
         if new:
-            parts.update(zip(new, [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]))
+            parts.update(zip(new, [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]))
         ids = [parts[stem] + parts[tail] if tail else parts[stem] for stem, tail in split]
-        length = np.fromiter(map(len, ids), np.int32, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(length.sum()))
+        length = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         self._start = np.concatenate([self._start, len(self._ids) + np.cumsum(length, dtype=np.int32) - length])
         self._length = np.concatenate([self._length, length])
         self._ids = np.concatenate([self._ids, flat])

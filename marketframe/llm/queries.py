@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import mixing, packing, pii, quality, sharding, simhash, tokens
+from marketframe.llm import hnsw, impact_search, mixing, packing, pii, quality, sharding, simhash, tokens
 from marketframe.llm.common import table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -53,3 +53,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     scored = quality.score(docs, quality.fit(docs, table(spark, data_dir, "labels")))
     return scored.select("doc_id", quality.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return hnsw.nearest(table(spark, data_dir, "embeddings"), every=100, k=10)
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest integer inner products of every hundredth embedding."""
+    return impact_search.top_products(table(spark, data_dir, "embeddings"), every=100, k=10)

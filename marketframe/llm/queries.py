@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import hnsw, impact_search, mixing, packing, pii, quality, sharding, simhash, tokens
+from marketframe.llm import hnsw, impact_search, mixing, packing, pii, quality, sharding, simhash, substrings, tokens
 from marketframe.llm.common import table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -63,3 +63,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest integer inner products of every hundredth embedding."""
     return impact_search.top_products(table(spark, data_dir, "embeddings"), every=100, k=10)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps once strings of 50 bytes that earlier documents hold are gone."""
+    left = substrings.without_repeats(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

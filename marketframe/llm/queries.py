@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import hnsw, impact_search, mixing, packing, pii, quality, sharding, simhash, substrings, tokens
+from marketframe.llm import hnsw, impact_search, mixing, packing, pages, pii, quality, sharding, simhash, substrings, tokens
 from marketframe.llm.common import table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -69,3 +69,9 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once strings of 50 bytes that earlier documents hold are gone."""
     left = substrings.without_repeats(table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = pages.main_text(table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

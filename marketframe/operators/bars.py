@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.scalar import nan_to_null, whole_number
-from marketframe.operators.joins import small_side
 from marketframe.schemas import PRICE_COLUMNS
 
 PRICE_FIELDS = ("open", "high", "low", "close")
@@ -48,7 +47,7 @@ def downloads_with_vintage(bars: DataFrame, requests: DataFrame) -> DataFrame:
     Bars whose request id has no request are ignored (inner join).  The
     request side is narrow and broadcast behind a size check.
     """
-    req = small_side(requests.select("request_id", "requested_at"))
+    req = requests.select("request_id", "requested_at")
     joined = bars.join(req, "request_id", "inner")
     return clean_values(joined, keep=("request_id", "requested_at"))
 
@@ -102,7 +101,7 @@ def run_batch(bars: DataFrame, requests: DataFrame, run_id: int) -> DataFrame:
     No vintage is chosen: two requests returning the same (date, ticker) give
     two rows, which a keyed first load must reject.
     """
-    req = small_side(requests.where(F.col("run_id") == F.lit(run_id)).select("request_id"))
+    req = requests.where(F.col("run_id") == F.lit(run_id)).select("request_id")
     joined = bars.join(req, "request_id", "inner")
     return (
         clean_values(joined, keep=("request_id",))

@@ -12,7 +12,6 @@ from marketframe.functions.scalar import (
     headquarters_region,
     leading_year,
 )
-from marketframe.operators.joins import small_side
 from marketframe.schemas import COMPANY_COLUMNS
 from marketframe.sources.html import cell_texts, decode_cells_udf, has_table, table_rows_html
 
@@ -44,7 +43,7 @@ def latest_pages_with_table(pages: DataFrame) -> DataFrame:
     latest = usable.groupBy("url").agg(
         F.max(F.struct("fetched_at", "page_id")).alias("best")
     ).select(F.col("best.page_id").alias("page_id"))
-    return usable.join(small_side(latest), "page_id", "left_semi")
+    return usable.join(latest, "page_id", "left_semi")
 
 
 def raw_company_rows(pages: DataFrame) -> DataFrame:

@@ -96,26 +96,8 @@ def with_ema(df: DataFrame, source: str = "close", target: str = "ema_20",
     out_schema = T.StructType(list(df.schema.fields) + [T.StructField(target, T.DoubleType())])
 
     def ema_group(pdf):
-        import numpy as np
-
         pdf = pdf.sort_values("date", kind="mergesort").reset_index(drop=True)
-        x = pdf[source].to_numpy(dtype="float64", na_value=np.nan)
-        y = np.full(len(x), np.nan)
-        prev = np.nan
-        weight = 1.0
-        decay = 1.0 - alpha
-        for i in range(len(x)):
-            xi = x[i]
-            if prev == prev:
-                weight *= decay
-                if xi == xi:
-                    if prev != xi:
-                        prev = (weight * prev + alpha * xi) / (weight + alpha)
-                    weight = 1.0
-            elif xi == xi:
-                prev = xi
-            y[i] = prev
-        pdf[target] = y
+        pdf[target] = pdf[source].astype("float64").ewm(alpha=alpha, adjust=False).mean()
         return pdf
 
     return df.groupBy("ticker").applyInPandas(ema_group, schema=out_schema)

@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.scalar import flag
-from marketframe.operators.joins import small_side
 
 STAKE = 100.0
 ONE_WAY_COST = 0.001
@@ -95,7 +94,7 @@ def periods(trades: DataFrame, grain: str, group: Sequence[str] = ()) -> DataFra
     within = Window.partitionBy(*group, "ticker").orderBy("date")
     numbered = trades.select(*group, "ticker", "date", _net0().alias("net_pnl"),
                              F.row_number().over(within).alias("rn"))
-    return numbered.join(small_side(offsets), [*group, "ticker"]).select(
+    return numbered.join(offsets, [*group, "ticker"]).select(
         *group,
         (F.col("offset") + F.col("rn")).cast("bigint").alias("seq"),
         "ticker",

@@ -11,6 +11,7 @@ from marketframe import schemas
 from marketframe.operators import bars as bar_ops
 from marketframe.operators import companies as company_ops
 from marketframe.operators.upsert import merge_by_key, merge_counts
+from marketframe.session import warehouse_for
 from marketframe.sources import csv_files, landing
 from marketframe.sources.html import first_table_rows, row_audit
 from marketframe.sources.store import TableStore, assert_unique_key
@@ -27,6 +28,7 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_price_downloads(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Land every download into the keyed prices table and return the stored rows."""
+    warehouse = warehouse_for(spark, data_dir, warehouse)
     stored = TableStore(spark, warehouse).write("prices", clean_bars(spark, data_dir), key=schemas.PRICE_KEY)
     log.info("prices table: %d rows", stored.n_rows)
     return spark.read.parquet(stored.path)
@@ -49,6 +51,7 @@ def create_prices_table(
     The batch is checked before anything is written; a NULL or repeated
     (date, ticker) raises ``KeyViolation`` and leaves no table behind.
     """
+    warehouse = warehouse_for(spark, data_dir, warehouse)
     requests = landing.download_requests(spark, data_dir)
     if run_id is None:
         run_id = first_run_id(requests)
@@ -94,6 +97,7 @@ def company_dimension(
     with a NULL year), rows whose cell count differs from the header (audit),
     and a UTF-8 CSV of the table, plus a dated snapshot when asked.
     """
+    warehouse = warehouse_for(spark, data_dir, warehouse)
     pages = landing.listing_pages(spark, data_dir)
     store = TableStore(spark, warehouse)
     # The pages are parsed once for the table and both side reports.

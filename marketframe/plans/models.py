@@ -15,6 +15,7 @@ from marketframe.operators import features as feat
 from marketframe.operators import trades as tr
 from marketframe.plans import trading
 from marketframe.plans.features import feature_rows, model_feature_names
+from marketframe.session import warehouse_for
 
 log = logging.getLogger("marketframe")
 
@@ -48,6 +49,7 @@ def _fit_save_score(spark: SparkSession, rows: DataFrame, numeric: Sequence[str]
 def fitted_probabilities(spark: SparkSession, data_dir: str, name: str, params: ModelParams | None = None,
                          warehouse: str | None = None) -> DataFrame:
     """Fit ``name`` on train+validation rows, save it, and score every row."""
+    warehouse = warehouse_for(spark, data_dir, warehouse)
     rows, numeric = model_rows(feature_rows(spark, data_dir))
     scored = _fit_save_score(spark, rows, numeric, name, params, warehouse)
     return scored.select("date", "ticker", "split", "probability")
@@ -72,6 +74,7 @@ def predict_probability(spark: SparkSession, data_dir: str, model_name: str = "R
     Raises on an unknown name.  When nothing has been saved under the name
     yet, the fitting job runs first and saves it.
     """
+    warehouse = warehouse_for(spark, data_dir, warehouse)
     if model_name not in MODEL_NAMES:
         raise ValueError(f"unknown model name {model_name!r}; expected one of {MODEL_NAMES}")
     rows, numeric = model_rows(feature_rows(spark, data_dir))
@@ -86,6 +89,7 @@ def predict_probability(spark: SparkSession, data_dir: str, model_name: str = "R
 def model_round_trip(spark: SparkSession, data_dir: str, names: Sequence[str] = MODEL_NAMES,
                      params: ModelParams | None = None, warehouse: str | None = None) -> DataFrame:
     """Save each fitted model by name, load it back and score with both."""
+    warehouse = warehouse_for(spark, data_dir, warehouse)
     rows, numeric = model_rows(feature_rows(spark, data_dir))
     out = None
     for name in names:
@@ -143,6 +147,7 @@ def compare_models(spark: SparkSession, data_dir: str, names: Sequence[str] = MO
     mostly in-sample - use ``evaluate(..., splits=("test",))`` for
     out-of-sample metrics).
     """
+    warehouse = warehouse_for(spark, data_dir, warehouse)
     return compare_on_features(spark, feature_rows(spark, data_dir), names, params, warehouse)
 
 

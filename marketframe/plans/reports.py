@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.scalar import leading_year
 from marketframe.operators import reports as rep
-from marketframe.operators.joins import small_side
 from marketframe.plans.enrich import enriched_prices, enriched_table
 from marketframe.plans.ingest import clean_bars, company_dimension, company_table, land_price_downloads
 from marketframe.schemas import PRICE_COLUMNS
+from marketframe.session import warehouse_for
 from marketframe.sources import csv_files, landing
 from marketframe.sources.store import TableStore
 
@@ -74,6 +74,7 @@ def approx_tickers_per_date(spark: SparkSession, data_dir: str, rsd: float = 0.0
 def sample_export(spark: SparkSession, data_dir: str, n: int = 1000, warehouse: str | None = None,
                   bars: DataFrame | None = None) -> DataFrame:
     """The first ``n`` clean bars by ticker then date, written as one CSV with a header."""
+    warehouse = warehouse_for(spark, data_dir, warehouse)
     bars = clean_bars(spark, data_dir) if bars is None else bars
     sample = bars.orderBy("ticker", "date").limit(n)
     folder = TableStore(spark, warehouse).table_dir("sample_csv")
@@ -83,6 +84,7 @@ def sample_export(spark: SparkSession, data_dir: str, n: int = 1000, warehouse:
 
 def sample_mode_run(spark: SparkSession, data_dir: str, n: int = 1000, warehouse: str | None = None) -> DataFrame:
     """The sample entry point: extract companies and bars in memory, export a sample, store nothing."""
+    warehouse = warehouse_for(spark, data_dir, warehouse)
     companies = company_table(spark, data_dir)
     companies.count()  # the company extract runs (and fails loudly) without being stored
     return sample_export(spark, data_dir, n, warehouse, bars=clean_bars(spark, data_dir))
@@ -114,7 +116,7 @@ def filter_tickers_from_year(spark: SparkSession, data_dir: str, tickers: Sequen
     else:
         chosen = spark.createDataFrame([(t,) for t in tickers], "ticker string")
     since = F.lit(dt.date(start_year, 1, 1))
-    return bars.where(F.col("date") >= since).join(small_side(chosen), "ticker", "left_semi").select(*PRICE_COLUMNS)
+    return bars.where(F.col("date") >= since).join(chosen, "ticker", "left_semi").select(*PRICE_COLUMNS)
 
 
 def select_universe(spark: SparkSession, data_dir: str, list_name: str | None = None) -> DataFrame:
@@ -124,7 +126,7 @@ def select_universe(spark: SparkSession, data_dir: str, list_name: str | None =
     chosen = selection_tickers(wl, name)
     if chosen.limit(1).count() == 0:
         chosen = company_table(spark, data_dir).select("ticker").distinct()
-    return clean_bars(spark, data_dir).join(small_side(chosen), "ticker", "left_semi").select(*PRICE_COLUMNS)
+    return clean_bars(spark, data_dir).join(chosen, "ticker", "left_semi").select(*PRICE_COLUMNS)
 
 
 def missing_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +184,7 @@ def preview_companies(spark: SparkSession, data_dir: str, n: int = 30) -> DataFr
 def recent_tickers_by_sector(spark: SparkSession, data_dir: str, since: str = "2024-10-01") -> DataFrame:
     """Recently traded tickers per company sector."""
     recent = ticker_means_since(spark, data_dir, since).select("ticker")
-    companies = small_side(company_table(spark, data_dir).select("ticker", "sector"))
+    companies = company_table(spark, data_dir).select("ticker", "sector")
     joined = recent.join(companies, "ticker").where(F.col("sector").isNotNull())
     return joined.groupBy("sector").agg(F.count(F.lit(1)).alias("n"))
 
@@ -198,6 +200,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Row counts of the stored prices, companies and enriched tables after a rebuild."""
+    warehouse = warehouse_for(spark, data_dir, warehouse)
     land_price_downloads(spark, data_dir, warehouse)
     company_dimension(spark, data_dir, warehouse)
     enriched_prices(spark, data_dir, warehouse)

@@ -124,13 +124,16 @@ def write_metrics_reports(sweep: DataFrame, folder: str) -> None:
     """One JSON document per model: ``{model_name, threshold_analysis: [...]}``.
 
     Thresholds are listed in ascending order; the documents are partitioned
-    by model name, so each model's report is its own file set.
+    by model name and only the given models' reports are replaced.
     """
     fields = [c for c in METRIC_COLUMNS if c != "model_name"]
     docs = sweep.groupBy("model_name").agg(
         F.sort_array(F.collect_list(F.struct(*fields))).alias("threshold_analysis")
     )
-    docs.withColumn("report", F.col("model_name")).write.mode("overwrite").partitionBy("report").json(folder)
+    replaced = docs.withColumn("report", F.col("model_name")).write.option("partitionOverwriteMode", "dynamic")
+    replaced.mode("overwrite").partitionBy("report").json(
+        folder, ignoreNullFields=False
+    )
 
 
 REPORT_DOC = T.StructType(

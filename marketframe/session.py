@@ -9,6 +9,7 @@ session on a local master may do without the setting; it gets a scratch folder.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 
@@ -57,3 +58,16 @@ def warehouse_root(spark: SparkSession, warehouse: str | None = None) -> str:
     if configured:
         return configured.rstrip("/")
     return shared_root(spark) + "/warehouse"
+
+
+def warehouse_for(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> str:
+    """Folder for what is derived from one landing folder.
+
+    Without an explicit argument or setting, each landing folder has its own below the
+    shared folder, so that jobs over different data never merge into each other's tables.
+    Pass ``warehouse`` to let landing folders of successive days share their tables.
+    """
+    if warehouse or spark.conf.get(WAREHOUSE_CONF, None):
+        return warehouse_root(spark, warehouse)
+    own = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{warehouse_root(spark)}/{own}"

@@ -22,8 +22,6 @@ KEY = ["date", "ticker"]
         ("one_hot_levels", features.one_hot_levels, ["variable", "level"]),
         ("training_sets", features.training_sets, KEY),
         ("rolling_high_low", enrich.rolling_high_low, KEY),
-        ("missing_sector_audit", enrich.missing_sector_audit, ["ticker", "sector"]),
-        ("ticker_history", enrich.ticker_history, ["date"]),
         ("price_indicators", enrich.price_indicators, KEY),
         ("ticker_type_counts", features.ticker_type_counts, ["ticker_type"]),
     ],

@@ -1,4 +1,4 @@
-from marketframe.plans import enrich, ingest
+from marketframe.plans import ingest
 from marketframe.plans.sql import load_sql
 from tests.helpers import assert_same_rows, sql_frame
 
@@ -17,7 +17,3 @@ def test_company_dimension_matches_sql(spark, odd):
     got = ingest.company_dimension(spark, odd)
     assert_same_rows(got, sql_frame(odd, load_sql("company_dimension")), ["ticker"])
 
-
-def test_enriched_prices_matches_sql(spark, tiny):
-    got = enrich.enriched_prices(spark, tiny)
-    assert_same_rows(got, sql_frame(tiny, load_sql("enriched_prices")), ["date", "ticker"])

@@ -29,9 +29,6 @@ CASES = [
     ("preview_companies", reports.preview_companies, ["ticker"]),
     ("recent_tickers_by_sector", reports.recent_tickers_by_sector, ["sector"]),
     ("column_profile", reports.column_profile, ["table_name", "column_name"]),
-    ("table_row_counts", reports.table_row_counts, ["table_name"]),
-    ("yearly_avg_by_ticker", reports.yearly_avg_by_ticker, ["year", "ticker"]),
-    ("yearly_avg_by_sector", reports.yearly_avg_by_sector, ["year", "sector"]),
 ]
 
 

@@ -37,6 +37,11 @@ def is_finite(c: ColumnOrName) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
+def utc_date(ts: str) -> Column:
+    """The UTC calendar day of a timestamp column, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
 def zero_fill(c: ColumnOrName) -> Column:
     """NULL, NaN and +/-infinity become 0.0."""
     x = _c(c).cast("double")

@@ -44,8 +44,7 @@ def clean_values(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def downloads_with_vintage(bars: DataFrame, requests: DataFrame) -> DataFrame:
     """Cleaned bars with their request's vintage (``requested_at``, ``request_id``).
 
-    Bars whose request id has no request are ignored (inner join).  The
-    request side is narrow and broadcast behind a size check.
+    Bars whose request id has no request are ignored (inner join).
     """
     req = requests.select("request_id", "requested_at")
     joined = bars.join(req, "request_id", "inner")
@@ -95,6 +94,16 @@ def land_prices(bars: DataFrame, requests: DataFrame) -> DataFrame:
     return latest_vintage(downloads_with_vintage(bars, requests)).select(*PRICE_COLUMNS)
 
 
+def land_vintages(bars: DataFrame, requests: DataFrame) -> DataFrame:
+    """``land_prices`` with the vintage of each bar, as the prices table is stored."""
+    return latest_vintage_rows(downloads_with_vintage(bars, requests))
+
+
+def merge_vintages(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored and new bars, the newest vintage of each (date, ticker) winning."""
+    return latest_vintage_rows(stored.unionByName(batch))
+
+
 def run_batch(bars: DataFrame, requests: DataFrame, run_id: int) -> DataFrame:
     """Cleaned bars of one run's requests (all attempts), exact copies once.
 

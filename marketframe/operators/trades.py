@@ -49,6 +49,14 @@ def sweep_signals(scored: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -
     return scored.select("*", F.explode(reached).alias("threshold"))
 
 
+def kept_scores(scored: DataFrame, threshold: float) -> DataFrame:
+    """The columns and rows that trades at ``threshold`` or above need, checkpointed.
+
+    Rows are kept before they are repeated for every threshold they reach.
+    """
+    return signals(scored, threshold).select("date", "ticker", "probability", "growth_future_30d").checkpoint()
+
+
 def trade_pnl(trades: DataFrame, stake: float = STAKE, cost: float = ONE_WAY_COST) -> DataFrame:
     """Gross, cost, net P&L and success flag of each trade; NULL growth gives NULL P&L."""
     g = F.col("growth_future_30d")
@@ -197,14 +205,12 @@ def lowest_drawdown(per: DataFrame, grain: str, group: Sequence[str] = ()) -> Da
 def metrics(trades: DataFrame, grain: str, group: Sequence[str] = (), stake: float = STAKE) -> DataFrame:
     """All report columns for every group that has trades.
 
-    The trades are read by five aggregates (totals, periods, capital,
-    Sharpe, drawdown); they are narrowed and checkpointed once, so the scored
-    input is computed a single time and the lineage is cut.
+    The trades are read by five aggregates (totals, periods, capital, Sharpe,
+    drawdown), so derive them from scored rows that are stored or checkpointed
+    (see ``kept_scores``).
     """
     group = list(group)
-    trades = trades.select(
-        *group, "ticker", "date", "net_pnl", "gross_pnl", "trade_success"
-    ).checkpoint(eager=True)
+    trades = trades.select(*group, "ticker", "date", "net_pnl", "gross_pnl", "trade_success")
     totals = trade_totals(trades, group)
     per = periods(trades, grain, group)
     cap = capital(per, group, stake)

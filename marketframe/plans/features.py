@@ -5,14 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe import schemas
 from marketframe.operators import features as feat
 from marketframe.plans.ingest import clean_bars
+from marketframe.session import warehouse_for
 from marketframe.sources import landing
+from marketframe.sources.store import TableStore
 
 
-def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled per-ticker features of every clean bar (lazy plan)."""
-    return feat.feature_table(clean_bars(spark, data_dir), landing.watchlists(spark, data_dir))
+FEATURE_INPUTS = ("bar_downloads", "download_requests", "watchlists")
+
+
+def feature_rows(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Labelled per-ticker features of every clean bar, computed once and kept.
+
+    The first job that needs them stores them; later jobs and sessions read the stored
+    table.  It is kept under a fingerprint of the landed files, so new or changed files
+    lead to a new table.
+    """
+    store = TableStore(spark, warehouse_for(spark, data_dir, warehouse))
+    name = f"features/{landing.fingerprint(spark, data_dir, FEATURE_INPUTS)}"
+    if not store.exists(name):
+        rows = feat.feature_table(clean_bars(spark, data_dir), landing.watchlists(spark, data_dir))
+        store.write(name, rows, key=schemas.PRICE_KEY, check_key=False)
+    return store.read(name)
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

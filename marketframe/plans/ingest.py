@@ -11,7 +11,7 @@ from marketframe import schemas
 from marketframe.operators import bars as bar_ops
 from marketframe.operators import companies as company_ops
 from marketframe.operators.upsert import merge_by_key, merge_counts
-from marketframe.session import warehouse_for
+from marketframe.session import checkpoint_root, warehouse_for
 from marketframe.sources import csv_files, landing
 from marketframe.sources.html import first_table_rows, row_audit
 from marketframe.sources.store import TableStore, assert_unique_key
@@ -29,14 +29,17 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_price_downloads(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Land every download into the keyed prices table and return the stored rows."""
     warehouse = warehouse_for(spark, data_dir, warehouse)
-    stored = TableStore(spark, warehouse).write("prices", clean_bars(spark, data_dir), key=schemas.PRICE_KEY)
+    store = TableStore(spark, warehouse)
+    landed = bar_ops.land_vintages(landing.bar_downloads(spark, data_dir), landing.download_requests(spark, data_dir))
+    stored = store.write_by_year("prices", landed, key=schemas.PRICE_KEY)
     log.info("prices table: %d rows", stored.n_rows)
-    return spark.read.parquet(stored.path)
+    return store.read_version(stored).select(*schemas.PRICE_COLUMNS)
 
 
-def first_run_id(requests: DataFrame) -> int | None:
-    row = requests.agg(F.min("run_id").alias("run_id")).collect()[0]
-    return row["run_id"]
+def first_run_id(bars: DataFrame, requests: DataFrame) -> int | None:
+    """The smallest run id whose requests returned at least one usable bar."""
+    usable = bar_ops.clean_values(bars, keep=("request_id",)).select("request_id")
+    return requests.join(usable, "request_id", "left_semi").agg(F.min("run_id")).collect()[0][0]
 
 
 def create_prices_table(
@@ -49,14 +52,18 @@ def create_prices_table(
     """First load: the keyed prices table from one run's downloads.
 
     The batch is checked before anything is written; a NULL or repeated
-    (date, ticker) raises ``KeyViolation`` and leaves no table behind.
+    (date, ticker) raises ``KeyViolation`` and leaves no table behind.  Without a
+    run id, the first run that returned any bar is loaded.
     """
     warehouse = warehouse_for(spark, data_dir, warehouse)
+    bars = landing.bar_downloads(spark, data_dir)
     requests = landing.download_requests(spark, data_dir)
     if run_id is None:
-        run_id = first_run_id(requests)
-    batch = bar_ops.run_batch(landing.bar_downloads(spark, data_dir), requests, run_id)
-    stored = TableStore(spark, warehouse).write(table, batch, key=schemas.PRICE_KEY)
+        run_id = first_run_id(bars, requests)
+    checkpoint_root(spark)
+    batch = bar_ops.run_batch(bars, requests, run_id).checkpoint()
+    assert_unique_key(batch, schemas.PRICE_KEY, table)
+    stored = TableStore(spark, warehouse).write(table, batch, key=schemas.PRICE_KEY, check_key=False)
     return spark.read.parquet(stored.path)
 
 
@@ -70,8 +77,11 @@ def upsert_table(
 ) -> DataFrame:
     """Merge ``batch`` into ``stored`` by key and store the result as a new version.
 
-    A batch with a NULL or repeated key is rejected before anything is written.
+    The batch is computed once.  One with a NULL or repeated key is rejected before
+    anything is written.
     """
+    checkpoint_root(spark)
+    batch = batch.checkpoint()
     assert_unique_key(batch, key, f"{table} batch")
     inserted, replaced = merge_counts(stored, batch, key)
     merged = merge_by_key(stored, batch, key)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import time
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.scalar import zero_fill
-from marketframe.ml.models import MODEL_NAMES, ModelParams, Scorer, fit
+from marketframe.ml import vectors
+from marketframe.ml.models import MODEL_NAMES, ModelParams, Scorer, bounded, fit, fit_tree
 from marketframe.operators import features as feat
 from marketframe.operators import trades as tr
 from marketframe.plans import trading
@@ -69,7 +72,12 @@ def adaboost_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_probability(spark: SparkSession, data_dir: str, model_name: str = "RandomForest",
                         warehouse: str | None = None) -> DataFrame:
-    """Score every training row with the saved model ``model_name``.
+    """Score every feature row with the saved model ``model_name`` (see ``saved_scores``)."""
+    return saved_scores(spark, data_dir, model_name, warehouse).select("date", "ticker", "split", "probability")
+
+
+def saved_scores(spark: SparkSession, data_dir: str, model_name: str, warehouse: str | None = None) -> DataFrame:
+    """Every feature row with the probability that the saved model gives it.
 
     Raises on an unknown name.  When nothing has been saved under the name
     yet, the fitting job runs first and saves it.
@@ -83,7 +91,61 @@ def predict_probability(spark: SparkSession, data_dir: str, model_name: str = "R
     except FileNotFoundError:
         fit(model_name, rows, numeric).save(spark, warehouse)
         model = Scorer.load(spark, model_name, warehouse)
-    return model.transform(rows).select("date", "ticker", "split", "probability")
+    return model.transform(rows).select("date", "ticker", "split", "close", "growth_future_30d", "probability")
+
+
+def saved_model_picks(spark: SparkSession, data_dir: str, model_name: str = "adaboost",
+                      warehouse: str | None = None) -> DataFrame:
+    """The latest best and worst picks for 30-day growth by a saved model."""
+    return trading.latest_picks(saved_scores(spark, data_dir, model_name, warehouse))
+
+
+def saved_model_trailing_metrics(spark: SparkSession, data_dir: str, days: int = 549,
+                                 warehouse: str | None = None) -> DataFrame:
+    """Trade metrics of every saved model's signals over the last ``days`` days."""
+    sweeps = [
+        trading.threshold_sweep(trading.trailing(saved_scores(spark, data_dir, name, warehouse), days), name)
+        for name in MODEL_NAMES
+    ]
+    return reduce(DataFrame.unionByName, sweeps)
+
+
+def test_split_metrics_by_model(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Trade metrics of every fitted model on the rows that no model was fitted on."""
+    sweeps = []
+    for name in MODEL_NAMES:
+        scored = saved_scores(spark, data_dir, name, warehouse).where(F.col("split") == "test")
+        sweeps.append(trading.threshold_sweep(scored, name))
+    return reduce(DataFrame.unionByName, sweeps)
+
+
+def walk_forward(rows: DataFrame, numeric: Sequence[str], params: ModelParams | None = None) -> DataFrame:
+    """Score each calendar year with a tree fitted only on labels known before the year began.
+
+    A row's label is known once its ticker has ``FUTURE_ROWS`` later rows.  ``rows`` are
+    model rows (see ``model_rows``); years before any label was known are left out.
+    """
+    params = params or ModelParams()
+    later = F.lead("date", feat.FUTURE_ROWS).over(Window.partitionBy("ticker").orderBy("date"))
+    rows = rows.withColumns({"known_on": later, "year": F.year("date")}).checkpoint()
+    parts = [rows.limit(0).select(*WALK_COLUMNS[:2], F.lit(0).cast("bigint").alias("fit_rows"), "growth_future_30d",
+                                  F.lit(0.0).alias("probability"))]
+    for year in sorted(r["year"] for r in rows.select("year").distinct().collect()):
+        known = bounded(rows.where(F.col("known_on") < F.lit(dt.date(year, 1, 1))), params.max_fit_rows)
+        fit_rows = known.count()
+        if fit_rows:
+            tree = fit_tree(vectors.fit_vectors(known, numeric), known, numeric, params)
+            scored = tree.transform(rows.where(F.col("year") == year))
+            parts.append(scored.withColumn("fit_rows", F.lit(fit_rows).cast("bigint")).select(*WALK_COLUMNS))
+    return reduce(DataFrame.unionByName, parts)
+
+
+WALK_COLUMNS = ("date", "ticker", "fit_rows", "growth_future_30d", "probability")
+
+
+def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of every year by a model that knew only the years before: a fair test of the signals."""
+    return walk_forward(*model_rows(feature_rows(spark, data_dir)))
 
 
 def model_round_trip(spark: SparkSession, data_dir: str, names: Sequence[str] = MODEL_NAMES,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from marketframe.session import warehouse_for
 from marketframe.sources import csv_files, landing
 from marketframe.sources.store import TableStore
 
+log = logging.getLogger("marketframe")
+
 SELECTION_PREFIX = "sel_"
 
 
@@ -181,6 +184,28 @@ def preview_companies(spark: SparkSession, data_dir: str, n: int = 30) -> DataFr
     return company_table(spark, data_dir).orderBy("ticker").limit(n)
 
 
+PREVIEWS = {"companies": ("companies", company_table), "prices": ("prices", clean_bars),
+            "enriched": ("enriched_prices", enriched_table)}
+
+
+def preview_table(spark: SparkSession, data_dir: str, table: str = "enriched", n: int = 5,
+                  warehouse: str | None = None) -> DataFrame:
+    """The first ``n`` rows of a stored table by ticker (and date), changing nothing.
+
+    The table's columns and row count are logged.  A table that no job has stored yet is
+    computed from the landed files instead.
+    """
+    if table not in PREVIEWS:
+        raise ValueError(f"unknown table {table!r}; expected one of {tuple(PREVIEWS)}")
+    name, compute = PREVIEWS[table]
+    store = TableStore(spark, warehouse_for(spark, data_dir, warehouse))
+    rows = store.read(name) if store.exists(name) else compute(spark, data_dir)
+    if table == "prices":
+        rows = rows.select(*PRICE_COLUMNS)
+    log.info("%s: %d rows of %s", table, rows.count(), rows.schema.simpleString())
+    return rows.orderBy(*[c for c in ("ticker", "date") if c in rows.columns]).limit(n)
+
+
 def recent_tickers_by_sector(spark: SparkSession, data_dir: str, since: str = "2024-10-01") -> DataFrame:
     """Recently traded tickers per company sector."""
     recent = ticker_means_since(spark, data_dir, since).select("ticker")

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from marketframe.operators import trades as tr
 from marketframe.schemas import METRIC_COLUMNS, METRICS
+from marketframe.session import checkpoint_root
 from marketframe.sources.store import TableStore
 
 REPORT_SCHEMA = METRICS
@@ -45,7 +46,8 @@ def threshold_sweep(
     spark = scored.sparkSession
     if drop_unlabeled:
         scored = scored.where(F.col("growth_future_30d").isNotNull())
-    trades = tr.trade_pnl(tr.sweep_signals(scored, thresholds), stake, cost)
+    checkpoint_root(spark)
+    trades = tr.trade_pnl(tr.sweep_signals(tr.kept_scores(scored, min(thresholds)), thresholds), stake, cost)
     rep = tr.metrics(trades, grain, ["threshold"], stake)
     grid = spark.createDataFrame([(float(t),) for t in thresholds], "threshold double")
     full = grid.join(F.broadcast(rep), "threshold", "left")
@@ -104,7 +106,8 @@ def totals_report(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def per_grain_metrics(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The metric columns at both grains for one threshold, one row per grain."""
-    trades = trades_at(scored, threshold)
+    checkpoint_root(scored.sparkSession)
+    trades = trades_at(tr.kept_scores(scored, threshold), threshold)
     parts = [tr.metrics(trades, g).select(F.lit(g).alias("grain"), "*") for g in tr.GRAINS]
     return parts[0].unionByName(parts[1])
 
@@ -176,6 +179,17 @@ def _latest_rows(df: DataFrame, n: int) -> DataFrame:
     return df.select(*cols).orderBy(F.col("date").desc(), F.col("rank").desc()).limit(n).orderBy("date", "rank")
 
 
+def latest_picks(scored: DataFrame, k: int = 3, n: int = 20) -> DataFrame:
+    """The latest ``n`` best and ``n`` worst picks of a scored table with ``close``, by ``side``."""
+    checkpoint_root(scored.sparkSession)
+    ranked = prediction_rank(scored, extra=("close",)).checkpoint()
+    sides = [
+        picks.select(F.lit(side).alias("side"), "date", "ticker", "close", "probability", "rank")
+        for side, picks in (("top", top_picks(ranked, k, n)), ("bottom", bottom_picks(ranked, k, n)))
+    ]
+    return sides[0].unionByName(sides[1])
+
+
 def top_picks(ranked: DataFrame, k: int = 3, n: int = 20) -> DataFrame:
     """Ranks 1..k of each date (with ``close``); the latest ``n`` rows by date and rank."""
     return _latest_rows(ranked.where(F.col("rank") <= k), n)

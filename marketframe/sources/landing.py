@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketframe import schemas
 
@@ -51,6 +52,21 @@ def watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, data_dir, "watchlists")
 
 
+def fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """Changes when a file of the named tables is added, removed or rewritten.
+
+    Only the file listing is read, so results derived from the tables can be kept
+    under this name and are found again exactly as long as they hold.
+    """
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        .load([landed_path(data_dir, name) for name in names])
+        .select(F.xxhash64("path", "modificationTime", "length").alias("h"))
+    )
+    row = files.agg(F.count("h").alias("n"), F.bit_xor("h").alias("h")).collect()[0]
+    return f"{row['n']}-{(row['h'] or 0) & (2**64 - 1):016x}"
+
+
 def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
     """Append batches by column name, keeping duplicates; missing columns become NULL."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -57,12 +57,18 @@ class WordTokenizer:
         self._length = np.empty(0, np.int32)
 
     def _learn(self) -> None:
-        """Tokenize the new words, stem and closing marks apart, since both recur."""
+        """Tokenize the new words, stem and closing marks apart, since both recur.
+
+        Marks that follow another mark, such as a quote, share its tokens; only after an
+        ASCII letter or digit, which no normalization changes, do they stand alone.
+        """
         words, self._numbers.new = self._numbers.new, []
         split = []
         for word in words:
             low = word.lower() if word.isascii() and "<|" not in word else word
             stem = low.rstrip(MARKS) if "<|" not in low else low
+            if stem and not (stem[-1].isascii() and stem[-1].isalnum()):
+                stem = low
             split.append((stem, low[len(stem) :]))
         parts = self._parts
         new = list(dict.fromkeys(p for pair in split for p in pair if p not in parts))

@@ -82,6 +82,18 @@ def test_packing_is_whole_and_gapless(docs, tokenizer):
     assert got.sequence_id.nunique() <= -(-got.length.sum() // 64) + 1
 
 
+def test_words_that_end_in_several_marks_keep_their_ids(tokenizer):
+    from tokenizers import Tokenizer
+
+    texts = [
+        "The dogs'. He said \u201cno\u201d. \u00abOui\u00bb, 5\u20ac. and so\u2014. Then <p>end</p>. (it's), don't! x'), '.",
+        "plain words, (all) of them... \u0130. \u0958. caf\u00e9. cafe\u0301! \u00b2; <|endoftext|>.",
+    ]
+    plain = Tokenizer.from_file(tokenizer)
+    for text, ids in zip(texts, tokens.WordTokenizer(tokenizer).encode_all(texts)):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_simhash_groups_match_all_pairs(docs):
     def fingerprint(text):
         words = (text or "").encode().lower().split()

@@ -115,22 +115,25 @@ class Field:
 
     kind: np.ndarray  # of the pattern match, or -1
     chain: np.ndarray  # pairs of neighbours
-    skip: np.ndarray  # pairs of twins: each node and the first match, or node, that spells the same
+    skip: np.ndarray  # pairs of twins: each node and the first match that spells the same
 
 
 def build_field(docs: list[list[tuple[int, str]]]) -> Field:
-    """``docs`` lists the nodes of each document as ``kind, spelling``."""
+    """``docs`` lists the nodes of each document as ``kind, spelling``.
+
+    Numbers that only repeat each other are not linked: none of them has a label to pass on.
+    """
     kinds, chain, skip = [], [], []
     for nodes in docs:
         first = len(kinds)
         hub: dict[str, int] = {}
         for i, (kind, spelt) in enumerate(nodes, first):
-            if spelt not in hub or (kind >= 0 and kinds[hub[spelt]] < 0):
-                hub[spelt] = i
+            if kind >= 0:
+                hub.setdefault(spelt, i)
             kinds.append(kind)
             if i > first:
                 chain.append((i - 1, i))
-        skip += [(hub[spelt], i) for i, (_, spelt) in enumerate(nodes, first) if hub[spelt] != i]
+        skip += [(hub[spelt], i) for i, (_, spelt) in enumerate(nodes, first) if hub.get(spelt, i) != i]
     pairs = lambda x: np.array(x, np.int64).reshape(-1, 2)
     return Field(np.array(kinds, np.int64), pairs(chain), pairs(skip))
 
@@ -177,12 +180,39 @@ def find_all(texts: list[str], weights: Weights) -> list[tuple[list, list]]:
     return list(zip(bases, every))
 
 
+def fit_weights(x: np.ndarray, y: np.ndarray, n: np.ndarray, steps: int = 300) -> Weights:
+    """Logistic regression of labels ``y`` on rows ``x`` (one, match, chain, skip) that occur ``n`` times.
+
+    What is drawn to the defaults is the bias and what it leaves of a match or a twin.  So a
+    bias learnt from many clean numbers does not outweigh twins of which the sample has few.
+    """
+    levels = np.array([[1, 0, 0, 0], [1, 1, 0, 0], [0, 0, 1, 0], [1, 0, 0, 1]], float)
+    w = np.array([Weights.bias, Weights.match, Weights.chain, Weights.skip])
+    prior = levels @ w
+
+    def loss(w: np.ndarray) -> float:
+        return n @ (np.logaddexp(0, x @ w) - y * (x @ w)) + ((levels @ w - prior) ** 2).sum() / 2
+
+    for _ in range(steps):
+        p = np.exp(-np.logaddexp(0, -x @ w))
+        slope = x.T @ (n * (p - y)) + levels.T @ (levels @ w - prior)
+        step = np.linalg.solve((x.T * (n * p * (1 - p))) @ x + levels.T @ levels, slope)
+        now, size = loss(w), 1.0
+        while size > 1e-9 and loss(w - size * step) > now - size * (slope @ step) / 4:
+            size /= 2
+        if size <= 1e-9 or slope @ step < 1e-12:
+            break
+        w = w - size * step
+    return Weights(*map(float, w))
+
+
 def fit(docs: DataFrame, sample: int = 20_000, steps: int = 300) -> Weights:
     """Learn the potentials by pseudo-likelihood from about ``sample`` documents.
 
     Pattern matches are the labels.  To learn what twins are worth, every second match
-    that has a twin hides its own pattern.  The weights are drawn to the defaults, which
-    also serve when the sample holds no personal data.
+    that has a twin hides its own pattern.  Other spellings of a match have no known label
+    and are left out.  The weights are drawn to the defaults, which also serve when the
+    sample holds no personal data.
     """
     total = docs.count()
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, sample / max(total, 1)))
@@ -200,27 +230,21 @@ def fit(docs: DataFrame, sample: int = 20_000, steps: int = 300) -> Weights:
             near, twin = np.zeros((2, len(field.kind), len(KINDS)))
             for into, pairs in ((near, field.chain), (twin, field.skip)):
                 for a, b in ((0, 1), (1, 0)):
-                    known = pairs[field.kind[pairs[:, a]] >= 0]
-                    np.add.at(into, (known[:, b], field.kind[known[:, a]]), 1)
+                    labelled = pairs[field.kind[pairs[:, a]] >= 0]
+                    np.add.at(into, (labelled[:, b], field.kind[labelled[:, a]]), 1)
             kinds = np.arange(len(KINDS))
             label = (field.kind[:, None] == kinds).ravel()
             hidden = (twin.sum(axis=1) > 0) & (np.arange(len(field.kind)) % 2 == 0)
             match = label & ~np.repeat(hidden, len(KINDS))
+            known = np.repeat((field.kind >= 0) | (twin.sum(axis=1) == 0), len(KINDS))
             rows = np.stack([match, np.minimum(near, 1).ravel(), np.minimum(twin, 1).ravel(), label]).astype(np.int8)
-            patterns, n = np.unique(rows, axis=1, return_counts=True)
+            patterns, n = np.unique(rows[:, known], axis=1, return_counts=True)
             yield pa.RecordBatch.from_arrays([*map(pa.array, patterns), pa.array(n)], ["match", "chain", "skip", "label", "n"])
 
     sampled = docs.where(part & F.col("text").isNotNull()).select("text")
     counts = sampled.mapInArrow(features, "match byte, chain byte, skip byte, label byte, n long").groupBy("match", "chain", "skip", "label").agg(F.sum("n").alias("n"))
     rows = np.array([tuple(r) for r in counts.collect()], float).reshape(-1, 5)  # at most 16 rows
-    prior = np.array([Weights.bias, Weights.match, Weights.chain, Weights.skip])
-    x, y, n = np.column_stack([np.ones(len(rows)), rows[:, :3]]), rows[:, 3], rows[:, 4]
-    w = prior.copy()
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-x @ w))
-        slope = x.T @ (n * (p - y)) + (w - prior)
-        w -= np.linalg.solve((x.T * (n * p * (1 - p))) @ x + np.eye(4), slope)
-    return Weights(*map(float, w))
+    return fit_weights(np.column_stack([np.ones(len(rows)), rows[:, :3]]), rows[:, 3], rows[:, 4], steps)
 
 
 def _spelt(spans: list[tuple[int, int, int]]) -> str:

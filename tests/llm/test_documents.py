@@ -134,6 +134,18 @@ def test_consistent_labels_add_spans():
     assert none == none_too == []
 
 
+@pytest.mark.parametrize(("matches", "repeated", "respelt", "clean"), [(1, 0, 1, 0), (0, 0, 1000, 0), (700, 60, 40, 50), (900, 60, 300, 50), (3000, 0, 1, 3000)])
+def test_fitted_weights_add_other_spellings_and_no_clean_numbers(spark, matches, repeated, respelt, clean):
+    # invented phone numbers
+    phone = "call +1 (743) 555-3824"
+    texts = [phone] * matches + [f"{phone}, again +1 743 555 3824"] * repeated + [f"{phone} or 743 555 3824"] * respelt + [f"{phone}, order 999 555 1234"] * clean
+    weights = pii.fit(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    text = f"{phone} or 743 555 3824, order 999 555 1234, order 999 555 1234, order 999 555 1234, order 999 555 1234"
+    ((base, every),) = pii.find_all([text], weights)
+    assert [text[s:e] for s, _, e in base] == ["+1 (743) 555-3824"]
+    assert [text[s:e] for s, _, e in every] == ["+1 (743) 555-3824", "743 555 3824"]
+
+
 def test_redaction_leaves_clean_texts_alone(docs):
     got = {r.doc_id: r.text for r in pii.redact(docs, pii.Weights()).collect()}
     assert got[14] == "mail [EMAIL] or [PHONE], [PHONE]"

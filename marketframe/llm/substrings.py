@@ -39,20 +39,25 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def samples(raw: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring strings with one sample: the joined bytes, then text, start, number of strings, sample."""
+def samples(raw: list[bytes], length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring strings with one sample: the joined bytes, then text, start, number of strings, sample.
+
+    Strings have ``length`` bytes, and the hashes cover ``gram`` of them, from ``GRAM`` to twice as many.
+    """
     size = np.array([len(r) for r in raw], np.int64)
     flat = np.frombuffer(b"".join(raw) + bytes(64), np.uint8)
     h, power, width = flat.astype(np.uint64) + np.uint64(1), int(ODD), 1
     while width < GRAM:
         h = h[:-width] * np.uint64(power) + h[width:]
         power, width = power * power % (1 << 64), 2 * width
-    least, span, width = _mix(h), LENGTH - GRAM + 1, 1
+    if gram > GRAM:
+        h = _mix(h[: GRAM - gram]) * ODD + h[gram - GRAM :]
+    least, span, width = _mix(h), length - gram + 1, 1
     while 2 * width <= span:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     least = np.minimum(least[: len(least) - (span - width)], least[span - width :])
-    full = np.flatnonzero(size >= LENGTH)
-    n = size[full] - LENGTH + 1
+    full = np.flatnonzero(size >= length)
+    n = size[full] - length + 1
     first = (np.cumsum(size) - size)[full]
     place = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
     value = least[place]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.scalar import zero_fill
 from marketframe.ml import vectors
-from marketframe.ml.models import MODEL_NAMES, ModelParams, Scorer, bounded, fit, fit_tree
+from marketframe.ml.models import MODEL_NAMES, ModelParams, Scorer, fit, fit_tree
 from marketframe.operators import features as feat
 from marketframe.operators import trades as tr
 from marketframe.plans import trading
@@ -123,7 +123,8 @@ def walk_forward(rows: DataFrame, numeric: Sequence[str], params: ModelParams |
     """Score each calendar year with a tree fitted only on labels known before the year began.
 
     A row's label is known once its ticker has ``FUTURE_ROWS`` later rows.  ``rows`` are
-    model rows (see ``model_rows``); years before any label was known are left out.
+    model rows (see ``model_rows``); years before any label was known are left out.  Every
+    row with a known label is fitted on, whatever ``params.max_fit_rows`` says.
     """
     params = params or ModelParams()
     later = F.lead("date", feat.FUTURE_ROWS).over(Window.partitionBy("ticker").orderBy("date"))
@@ -131,7 +132,7 @@ def walk_forward(rows: DataFrame, numeric: Sequence[str], params: ModelParams |
     parts = [rows.limit(0).select(*WALK_COLUMNS[:2], F.lit(0).cast("bigint").alias("fit_rows"), "growth_future_30d",
                                   F.lit(0.0).alias("probability"))]
     for year in sorted(r["year"] for r in rows.select("year").distinct().collect()):
-        known = bounded(rows.where(F.col("known_on") < F.lit(dt.date(year, 1, 1))), params.max_fit_rows)
+        known = rows.where(F.col("known_on") < F.lit(dt.date(year, 1, 1)))
         fit_rows = known.count()
         if fit_rows:
             tree = fit_tree(vectors.fit_vectors(known, numeric), known, numeric, params)

@@ -47,6 +47,13 @@ def test_walk_forward_knows_only_earlier_labels(spark, tiny):
     assert again.sort_values(key).probability.tolist() == scored.sort_values(key).probability.tolist()
 
 
+def test_walk_forward_fits_on_every_known_row(spark, tiny):
+    rows, numeric = models.model_rows(features.feature_rows(spark, tiny))
+    whole, bound = (models.walk_forward(rows, numeric, ModelParams(max_fit_rows=n)) for n in (5_000_000, 100))
+    sizes = [{r["fit_rows"] for r in scored.select("fit_rows").distinct().collect()} for scored in (whole, bound)]
+    assert sizes[0] == sizes[1] and max(sizes[0]) > 100
+
+
 def test_saved_model_reports_use_its_own_scores(spark, tiny, tmp_path, monkeypatch):
     monkeypatch.setattr(models, "MODEL_NAMES", ("DecisionTree",))
     home = str(tmp_path)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import hnsw, impact_search, mixing, packing, pages, pii, quality, sharding, simhash, substrings, tokens
+from marketframe.llm import contamination, hnsw, impact_search, mixing, packing, pages, pii, quality, sharding, simhash, substrings, tokens
 from marketframe.llm.common import table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -75,3 +75,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = pages.main_text(table(spark, data_dir, "pages"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words of every document repeat ten words of a benchmark item, and which items those are."""
+    found = contamination.find_benchmark_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), window=10)
+    n_hit = F.expr("aggregate(spans, 0L, (n, s) -> n + s.last_word - s.first_word + 1)")
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"), "spans",
+    )

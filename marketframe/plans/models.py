@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.scalar import zero_fill
-from marketframe.ml import vectors
-from marketframe.ml.models import MODEL_NAMES, ModelParams, Scorer, fit, fit_tree
+from marketframe.ml.models import MODEL_NAMES, ModelParams, Scorer, fit, fit_exactly
 from marketframe.operators import features as feat
 from marketframe.operators import trades as tr
 from marketframe.plans import trading
@@ -135,7 +134,7 @@ def walk_forward(rows: DataFrame, numeric: Sequence[str], params: ModelParams |
         known = rows.where(F.col("known_on") < F.lit(dt.date(year, 1, 1)))
         fit_rows = known.count()
         if fit_rows:
-            tree = fit_tree(vectors.fit_vectors(known, numeric), known, numeric, params)
+            tree = fit_exactly("DecisionTree", known, known, numeric, params)
             scored = tree.transform(rows.where(F.col("year") == year))
             parts.append(scored.withColumn("fit_rows", F.lit(fit_rows).cast("bigint")).select(*WALK_COLUMNS))
     return reduce(DataFrame.unionByName, parts)

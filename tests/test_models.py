@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.ml.models import Scorer, fit
+from marketframe.ml.binning import coded_blocks, fit_binning
+from marketframe.ml.models import ModelParams, Scorer, fit
 from marketframe.plans import features, models
 
 
@@ -30,26 +31,65 @@ def test_learns_planted_rule(planted, name):
         assert lo >= 0.1192 and hi <= 0.8808
 
 
-def test_tree_leaves_and_refit(planted):
+def _nodes(model):
+    return sorted(map(tuple, model.nodes.collect()))
+
+
+@pytest.mark.parametrize("name", ["DecisionTree", "adaboost", "RandomForest"])
+def test_refits_are_equal_and_ignore_test_labels(planted, name):
     rows, numeric = planted
-    a = fit("DecisionTree", rows, numeric).transform(rows).select("date", "ticker", "probability")
+    params = ModelParams(trees=20)
+    first = fit(name, rows, numeric, params)
     flipped = rows.withColumn("label", F.when(F.col("split") == "test", 1 - F.col("label")).otherwise(F.col("label")))
-    b = fit("DecisionTree", flipped, numeric).transform(flipped).select("date", "ticker", "probability")
-    assert a.exceptAll(b).count() == 0
-    assert a.select("probability").distinct().count() <= 1024
+    assert _nodes(first) == _nodes(fit(name, flipped.repartition(7), numeric, params))
+
+
+@pytest.mark.parametrize("name", ["DecisionTree", "adaboost", "RandomForest"])
+def test_fits_over_many_tasks_equal_fits_in_one(planted, name):
+    rows, numeric = planted
+    rows = rows.withColumn("label", F.when(F.col("date").cast("string").endswith("7"), 1 - F.col("label")).otherwise(F.col("label")))
+    whole, dealt = (fit(name, rows, numeric, ModelParams(trees=6, rounds=12, task_rows=n)) for n in (1 << 20, 400))
+    assert whole.binning == dealt.binning and _nodes(whole) == _nodes(dealt)
+    assert len(_nodes(whole)) > 20
+
 
+def test_tree_leaves_are_shares_of_their_fit_rows(planted):
+    rows, numeric = planted
+    noisy = rows.withColumn("label", (F.xxhash64("date", "ticker") % 3 == 0).cast("int"))
+    scored = fit("DecisionTree", noisy, numeric).transform(noisy)
+    leaves = scored.where(F.col("split") != "test").groupBy("probability").agg(F.count("*").alias("n"), F.sum("label").alias("ones")).collect()
+    assert 30 < len(leaves) <= 1024
+    # leaves of equal shares stand together, and their rows have that share
+    assert all(r["n"] >= 3 and r["ones"] / r["n"] == pytest.approx(r["probability"], abs=1e-12) for r in leaves)
+
+
+def test_fit_size_does_not_depend_on_the_number_of_tickers(planted):
+    rows, numeric = planted
+    many = rows.withColumn("ticker", F.concat("ticker", F.dayofyear("date").cast("string")))
+    sizes = []
+    for some in (rows, many):
+        binning = fit_binning(some, some, numeric)
+        block = coded_blocks(some, binning).selectExpr("sum(length(codes)) / sum(n) bytes").first()["bytes"]
+        sizes.append((binning.n_features, block))
+    assert sizes[1][0] > 5 * sizes[0][0] and sizes[0][1] == sizes[1][1] == 2 * (len(numeric) + 4)
 
-def test_boosting_refit_and_round_trip(spark, planted, tmp_path):
+
+def test_saved_models_score_the_same(spark, planted, tmp_path):
     rows, numeric = planted
     first = fit("adaboost", rows, numeric)
-    again = fit("adaboost", rows, numeric)
-    assert len(first.stumps.stumps) <= 100
-    assert first.stumps.to_json() == again.stumps.to_json()
+    assert first.nodes.select("tree").distinct().count() <= 100
     first.save(spark, str(tmp_path))
     loaded = Scorer.load(spark, "adaboost", str(tmp_path))
     a = first.transform(rows).select("date", "ticker", "probability")
     b = loaded.transform(rows).select("date", "ticker", "probability")
-    assert a.exceptAll(b).count() == 0
+    assert loaded.binning == first.binning and a.exceptAll(b).count() == 0
+
+
+def test_models_take_unknown_levels(planted):
+    rows, numeric = planted
+    model = fit("DecisionTree", rows, numeric)
+    odd = rows.limit(5).withColumns({"ticker": F.lit("NEW"), "ticker_type": F.lit(None).cast("string")})
+    assert model.transform(odd).where("probability between 0 and 1").count() == 5
 
 
 def test_unknown_model_name_fails(spark, tiny):

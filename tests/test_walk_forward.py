@@ -3,30 +3,36 @@
 import datetime as dt
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
-from marketframe.ml.boosting import best_split
+from marketframe.ml.binning import Binning
+from marketframe.ml.boosting import best_stump
 from marketframe.ml.models import ModelParams, bounded
 from marketframe.plans import features, models, trading
 
 
-def test_split_with_lowest_impurity_is_chosen(spark):
+def test_split_with_lowest_impurity_is_chosen():
     rng = random.Random(2)
-    rows = [("numeric", "x", b, None, rng.random(), rng.random()) for b in range(6)]
-    t0, t1 = (sum(r[i] for r in rows) for i in (4, 5))
-    level0, level1 = t0 / 2, t1 / 3
-    rows += [("level", "c", 0, "a", level0, level1), ("level", "c", 0, "b", t0 - level0, t1 - level1)]
-
-    def cost(l0, l1):
-        sides = ((l0, l1), (t0 - l0, t1 - l1))
-        return sum(a + b - (a * a + b * b) / (a + b) for a, b in sides)
-
-    numeric = {("x", k): cost(*(sum(r[i] for r in rows[: k + 1]) for i in (4, 5))) for k in range(5)}
-    levels = {("c", level): cost(t0 - w0, t1 - w1) for _, _, _, level, w0, w1 in rows[6:]}
-    best = best_split(spark.createDataFrame(rows, "kind string, column string, bin int, level string, w0 double, w1 double"), t0, t1)
-    chosen = (best["column"], best["level"] if best["kind"] == "level" else best["bin"])
-    costs = numeric | levels
-    assert costs[chosen] <= min(costs.values()) + 1e-9
+    binning = Binning(("x",), ((1.0, 2.0, 3.0, 4.0, 5.0),), ("c",), (("a", "b"),))
+    for _ in range(50):
+        cells = [("x", b, rng.randrange(1, 99), rng.randrange(1, 99)) for b in range(6)]
+        t0, t1 = (sum(r[i] for r in cells) for i in (2, 3))
+        cells += [("c", 0, t0 // 2, t1 // 3), ("c", 1, t0 - t0 // 2, t1 - t1 // 3)]
+
+        def cost(l0, l1):
+            sides = ((l0, l1), (t0 - l0, t1 - l1))
+            return sum(a + b - (a * a + b * b) / (a + b) for a, b in sides)
+
+        costs = {(0, k): cost(*(sum(r[i] for r in cells[: k + 1]) for i in (2, 3))) for k in range(5)}
+        costs |= {(1, code): cost(t0 - w0, t1 - w1) for _, code, w0, w1 in cells[6:]}
+        table = pd.DataFrame([("xc".index(c), code, float(w0 + w1), float(w1)) for c, code, w0, w1 in cells], columns=["column", "code", "w", "w1"])
+        stump, error = best_stump(binning, table)
+        if stump:
+            assert costs[stump.column, stump.code] <= min(costs.values()) + 1e-9
+            assert 0 < error < 0.5
+        else:
+            assert error == 0.5
 
 
 def test_walk_forward_knows_only_earlier_labels(spark, tiny):

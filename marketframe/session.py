@@ -71,3 +71,9 @@ def warehouse_for(spark: SparkSession, data_dir: str, warehouse: str | None = No
         return warehouse_root(spark, warehouse)
     own = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{warehouse_root(spark)}/{own}"
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job wrote itself and that nothing reads any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -176,11 +176,17 @@ class TableStore:
             kept = {year: path for year, path in current.years.items() if year not in touched}
         return self._write_years(name, merge(stored, batch), key, kept, check_key=False)
 
+    def replace_years(self, name: str, years: Sequence[str], rows: DataFrame, key: Sequence[str]) -> TableVersion:
+        """Make ``rows`` all that the table holds of ``years``; the files of other years stay as they are."""
+        kept = {year: path for year, path in self.current(name).years.items() if year not in years}
+        return self._write_years(name, rows, key, kept, check_key=False)
+
     def _write_years(self, name: str, df: DataFrame, key: Sequence[str], kept: dict[str, str],
                      check_key: bool) -> TableVersion:
         path = self.new_version_path(name)
         # Rebalancing gives each year files of a fitting size and splits large years over several tasks.
-        by_year = df.withColumn(YEAR, year_of("date")).hint("rebalance", YEAR)
+        # Sorted files let a reader skip the parts that cannot hold a wanted ticker.
+        by_year = df.withColumn(YEAR, year_of("date")).hint("rebalance", YEAR).sortWithinPartitions(YEAR, *reversed(key))
         by_year.write.mode("errorifexists").partitionBy(YEAR).parquet(path)
         layout = T.StructType([*df.schema.fields, T.StructField(YEAR, T.StringType())])
         written = self.spark.read.schema(layout).parquet(path)

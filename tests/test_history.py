@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from marketframe import schemas
+from marketframe.operators.enrich import enriched_prices
 from marketframe.plans import history, ingest, loads, refresh
 from marketframe.sources import landing
 from marketframe.sources.store import TableStore
@@ -110,3 +111,47 @@ def test_merging_a_day_equals_a_full_rebuild(spark, odd, tmp_path):
     got, full = TableStore(spark, str(tmp_path)).read("enriched_prices"), enriched_table(spark, odd)
     assert got.count() == full.count() == report["prices"]["rows_after"]
     assert rounded(got).exceptAll(rounded(full)).count() == 0
+
+
+def test_enriched_update_touches_only_years_in_reach(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    days = [dt.date(2019, 6, 1) + dt.timedelta(days=i) for i in range(900)]
+    bars = spark.createDataFrame([(d, t, 9.0, 9.5, 8.0, 9.0 + i % 7, 5) for t in ("A", "B") for i, d in enumerate(days)], schemas.PRICES)
+    companies = spark.createDataFrame([("A", "One", "Energy", None, None, None), ("B", "Two", "Tech", None, None, None)], schemas.COMPANIES)
+    loads.update_enriched(store, bars, bars, companies)
+    first = store.current("enriched_prices")
+    assert loads.update_enriched(store, bars, bars, companies) == first
+
+    def check(prices, batch, companies, untouched):
+        before = store.current("enriched_prices")
+        after = loads.update_enriched(store, prices, batch, companies)
+        assert {y for y in after.years if after.years[y] == before.years.get(y)} == untouched
+        full = enriched_prices(prices, companies)
+        assert store.read_version(after).exceptAll(full).count() == full.exceptAll(store.read_version(after)).count() == 0
+
+    # a correction in the middle of 2020 reaches 99 later bars; one late in the year reaches into the next
+    def corrected(day):
+        return bars.withColumn("close", F.when((F.col("ticker") == "A") & (F.col("date") == day), 50.0).otherwise(F.col("close"))).checkpoint()
+
+    june, december = corrected(dt.date(2020, 6, 1)), corrected(dt.date(2020, 12, 1))
+    check(june, june.where("date = '2020-06-01'"), companies, {"2019", "2021"})
+    check(bars, bars.where("date = '2020-06-01'"), companies, {"2019", "2021"})
+    check(december, december.where("date = '2020-12-01'"), companies, {"2019"})
+    # a ticker that starts later, and a new sector, which every row of its ticker takes
+    late = december.unionByName(spark.createDataFrame([(dt.date(2021, 10, 1), "C", 1.0, 1.0, 1.0, 1.0, 1)], schemas.PRICES))
+    check(late, late.where("ticker = 'C'"), companies, {"2019", "2020"})
+    check(late, late.where("ticker = 'C'"), companies.replace({"Tech": "Media"}, subset="sector"), set())
+
+
+def test_resumed_load_reads_landed_bars_once_per_start(spark, tmp_path, monkeypatch):
+    rows = [(r, t, D + dt.timedelta(days=r), float(r), at(r)) for r in range(1, 9) for t in ("A", "B")]
+    bars, requests = downloads(spark, rows)
+    requests = requests.withColumn("run_id", F.col("request_id"))
+    bars.write.parquet(f"{tmp_path}/in/bar_downloads.parquet")
+    requests.dropDuplicates(["request_id"]).write.parquet(f"{tmp_path}/in/download_requests.parquet")
+    reads, read = [], landing.bar_downloads
+    monkeypatch.setattr(landing, "bar_downloads", lambda *a: reads.append(1) or read(*a))
+    load = lambda **kw: loads.load_requests_resumably(spark, f"{tmp_path}/in", str(tmp_path / "out"), runs_per_commit=2, **kw)
+    assert load(stop_after_commits=1).count() == 4 and load().count() == 16 and len(reads) == 2
+    assert load().count() == 16
+    assert not list((tmp_path / "out").glob("*__staged/v-*"))

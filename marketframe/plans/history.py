@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from marketframe.operators import bars as bar_ops
 from marketframe.operators import companies as company_ops
-from marketframe.schemas import COMPANY_COLUMNS, PRICE_COLUMNS
+from marketframe.operators import splits
+from marketframe.operators.validity import as_of
+from marketframe.schemas import COMPANY_COLUMNS, PRICE_COLUMNS, PRICE_KEY
+from marketframe.session import checkpoint_root, warehouse_for
 from marketframe.sources import landing
 from marketframe.sources.html import has_table
+from marketframe.sources.store import TableStore
 
 
 def _differs(columns: Sequence[str], over) -> Column:
@@ -103,3 +107,44 @@ def listings(pages: DataFrame) -> DataFrame:
 def company_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each company joined, left or changed on a company list."""
     return listings(landing.listing_pages(spark, data_dir))
+
+
+def repaired_prices(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The prices table without bad ticks, all bars of a ticker on its latest scale.
+
+    Side outputs: ``price_scale_steps`` lists the tickers and requests that moved a scale, and
+    ``prices_quarantine`` the bars that no download returned soundly.  The table is computed once
+    per state of the landed files and kept.
+    """
+    store = TableStore(spark, warehouse_for(spark, data_dir, warehouse))
+    name = f"repaired_prices/{landing.fingerprint(spark, data_dir, ('bar_downloads', 'download_requests'))}"
+    if not store.exists(name):
+        checkpoint_root(spark)
+        bars = bar_ops.downloads_with_vintage(landing.bar_downloads(spark, data_dir), landing.download_requests(spark, data_dir))
+        bars = bars.dropDuplicates(["date", "ticker", "request_id"]).checkpoint()
+        sound = bars.where(splits.is_sound())
+        steps = splits.scale_steps(sound).checkpoint()
+        store.write("price_scale_steps", steps)
+        bad = bars.groupBy(*PRICE_KEY).agg(F.count(F.lit(1)).alias("n_downloads"), F.bool_or(splits.is_sound()).alias("sound"))
+        store.write("prices_quarantine", bad.where(~F.col("sound")).drop("sound"))
+        store.write(name, splits.repaired(sound, steps), key=PRICE_KEY, check_key=False)
+    return store.read(name)
+
+
+def monthly_growth(closes: DataFrame) -> DataFrame:
+    """``ticker, month, growth``: last close of each month over that of the calendar month before."""
+    month = F.trunc("date", "month").alias("month")
+    last = closes.where("close is not null").groupBy("ticker", month).agg(F.max_by("close", "date").alias("close"))
+    by_month = Window.partitionBy("ticker").orderBy("month")
+    follows = F.lag("month").over(by_month) == F.add_months("month", -1)
+    grown = last.select("ticker", "month", follows.alias("follows"), F.try_divide("close", F.lag("close").over(by_month)).alias("growth"))
+    return grown.where("follows").drop("follows")
+
+
+def sector_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean monthly growth of the stocks that each sector held when the month began."""
+    start = F.to_timestamp(F.concat(F.col("month").cast("string"), F.lit("T00:00:00Z")))
+    points = monthly_growth(repaired_prices(spark, data_dir)).withColumn("at", start)
+    versions = company_history(spark, data_dir).select("ticker", "sector", "url", "valid_from", "valid_to")
+    listed = as_of(points, versions, "ticker", "at", prefer=["url"]).where("valid_from is not null")
+    return listed.groupBy("month", "sector").agg(F.count(F.lit(1)).alias("n_tickers"), F.avg("growth").alias("growth"))

@@ -18,6 +18,7 @@ from marketframe.operators import trades as tr
 from marketframe.plans import trading
 from marketframe.plans.features import feature_rows, model_feature_names
 from marketframe.session import warehouse_for
+from marketframe.sources.store import TableStore
 
 log = logging.getLogger("marketframe")
 
@@ -183,6 +184,7 @@ def compare_on_features(spark: SparkSession, features: DataFrame, names: Sequenc
                         params: ModelParams | None = None, warehouse: str | None = None) -> DataFrame:
     """Fit, save, score and evaluate each model on one (checkpointed) feature table.
 
+    Each model's metrics at trade grain are also stored as its report.
     Raises on an unknown model name or an empty feature table before fitting.
     """
     unknown = [n for n in names if n not in MODEL_NAMES]
@@ -196,6 +198,7 @@ def compare_on_features(spark: SparkSession, features: DataFrame, names: Sequenc
         scored = _fit_save_score(spark, rows, numeric, name, params, warehouse)
         report = evaluate(scored.select("date", "ticker", "split", "probability", "growth_future_30d"), name)
         report = report.checkpoint(eager=True)
+        trading.write_metrics_reports(report.where("grain = 'trade'").drop("grain"), TableStore(spark, warehouse).table_dir("metrics_reports"))
         reports = report if reports is None else reports.unionByName(report)
     return reports
 

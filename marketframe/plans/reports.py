@@ -188,21 +188,25 @@ PREVIEWS = {"companies": ("companies", company_table), "prices": ("prices", clea
             "enriched": ("enriched_prices", enriched_table)}
 
 
-def preview_table(spark: SparkSession, data_dir: str, table: str = "enriched", n: int = 5,
-                  warehouse: str | None = None) -> DataFrame:
-    """The first ``n`` rows of a stored table by ticker (and date), changing nothing.
-
-    The table's columns and row count are logged.  A table that no job has stored yet is
-    computed from the landed files instead.
-    """
+def stored_or_computed(spark: SparkSession, data_dir: str, table: str, warehouse: str | None = None) -> DataFrame:
+    """A stored table, or what a job would store under its name if none has yet."""
     if table not in PREVIEWS:
         raise ValueError(f"unknown table {table!r}; expected one of {tuple(PREVIEWS)}")
     name, compute = PREVIEWS[table]
     store = TableStore(spark, warehouse_for(spark, data_dir, warehouse))
     rows = store.read(name) if store.exists(name) else compute(spark, data_dir)
-    if table == "prices":
-        rows = rows.select(*PRICE_COLUMNS)
-    log.info("%s: %d rows of %s", table, rows.count(), rows.schema.simpleString())
+    return rows.select(*PRICE_COLUMNS) if table == "prices" else rows
+
+
+def preview_table(spark: SparkSession, data_dir: str, table: str = "enriched", n: int = 5,
+                  warehouse: str | None = None) -> DataFrame:
+    """The first ``n`` rows of a stored table by ticker (and date), changing nothing.
+
+    Prints the table's row count and the name and type of every column.  A table that no job has
+    stored yet is computed from the landed files instead.
+    """
+    rows = stored_or_computed(spark, data_dir, table, warehouse)
+    print(f"{table}: {rows.count()} rows; " + ", ".join(f"{c} {t}" for c, t in rows.dtypes))
     return rows.orderBy(*[c for c in ("ticker", "date") if c in rows.columns]).limit(n)
 
 

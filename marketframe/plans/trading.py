@@ -150,16 +150,26 @@ REPORT_DOC = T.StructType(
 )
 
 
-def read_metrics_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the JSON reports back with a declared schema and flatten them."""
-    docs = spark.read.schema(REPORT_DOC).option("allowNonNumericNumbers", "true").json(folder)
+def read_metrics_reports(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Read the JSON reports back with a declared schema and flatten them; ``names`` limits them to some models."""
+    layout = T.StructType([*REPORT_DOC.fields, T.StructField("report", T.StringType())])
+    docs = spark.read.schema(layout).option("allowNonNumericNumbers", "true").json(folder)
+    if names is not None:
+        docs = docs.where(F.col("report").isin(*names))
     return docs.select("model_name", F.inline("threshold_analysis")).select(*METRIC_COLUMNS)
 
 
 def metrics_report_round_trip(spark: SparkSession, sweep: DataFrame, warehouse: str | None = None) -> DataFrame:
+    """Store the reports of a sweep and read just these back; those of other models stay stored.
+
+    The rows are checkpointed, as the next run replaces the files they are read from.
+    """
     folder = TableStore(spark, warehouse).table_dir("metrics_reports")
+    checkpoint_root(spark)
+    sweep = sweep.checkpoint()
     write_metrics_reports(sweep, folder)
-    return read_metrics_reports(spark, folder)
+    names = [row[0] for row in sweep.select("model_name").distinct().collect()]
+    return read_metrics_reports(spark, folder, names).checkpoint()
 
 
 def prediction_rank(scored: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

@@ -67,7 +67,8 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     ones are sorted by induction and named, the string of names is sorted in turn, here by
     doubling, and the order of all suffixes is induced from it.
     """
-    t = np.append(text.astype(np.uint16) + 1, np.uint16(0))
+    symbol = np.uint16 if text.max(initial=0) < (1 << 16) - 1 else np.int64
+    t = np.append(text.astype(symbol) + symbol(1), symbol(0))
     small = _smaller_than_next(t)
     left = np.flatnonzero(small[1:] & ~small[:-1]) + 1
     if len(left) < 2:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.llm.common import small_batches, text_or_empty
@@ -113,28 +113,29 @@ def held_out() -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
 
 
-def fit(docs: DataFrame, labels: DataFrame, most: int = 4000, steps: int = 250, seed: int = 7) -> Network:
-    """Fit on at most ``most`` labelled documents outside the held-out third.
+def fit(docs: DataFrame, labels: DataFrame, most: int = 4000, most_bytes: int = 8 << 20, steps: int = 250, seed: int = 7) -> Network:
+    """Fit on labelled documents outside the held-out third.
 
-    The sample is chosen by a hash of the id.  Only the passages' features come to the
-    driver: at most ``PASSAGES_SENT`` of a document, spread evenly over the whole text.
-    Without any label the network stays neutral.
+    Documents are taken in order of a hash of their id, up to ``most`` of them and as long as
+    their texts have at most ``most_bytes`` together.  Every passage of a document that is taken
+    is learnt from; only the passages' features come to the driver.  Without any label the
+    network stays neutral.
     """
     chosen = (
         labels.where(~held_out() & F.col("quality").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     )
+    sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")).join(F.broadcast(chosen), "doc_id")  # at most ``most`` ids
+    upto = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    taken = sizes.withColumn("upto", upto).where(F.col("upto") <= most_bytes).select("doc_id", "quality").distinct()
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             x, n = encode(batch.column("text").to_pylist())
-            first = np.cumsum(n) - n
-            sent = [x[f + np.unique(np.linspace(0, k - 1, min(k, PASSAGES_SENT)).astype(int))] for f, k in zip(first, n)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([s.astype(np.float16).tobytes() for s in sent], pa.binary()), batch.column("quality")], ["doc_id", "x", "quality"]
-            )
+            parts = np.split(x.astype(np.float16), np.cumsum(n)[:-1])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([p.tobytes() for p in parts], pa.binary()), batch.column("quality")], ["doc_id", "x", "quality"])
 
-    sample = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")  # at most ``most`` ids
+    sample = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(taken), "doc_id")
     sample = sample.select(F.col("doc_id").cast("long"), "text", F.col("quality").cast("int"))
     rows = sorted(tuple(r) for r in sample.mapInArrow(features, "doc_id long, x binary, quality int").collect())
     network = Network.start(seed)
@@ -146,15 +147,16 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 4000, steps: int = 250,
     return network
 
 
-PASSAGES_SENT = 12
-
-
 def _scores(network: Network, texts: list[str]) -> np.ndarray:
     return network.forward(*encode(texts))[-1]
 
 
 def score(docs: DataFrame, network: Network) -> DataFrame:
-    """``doc_id, score`` of every document; a null text counts as empty and is scored too."""
+    """``doc_id, score`` of every document.
+
+    A null text counts as empty and is scored too.  Repeated rows each get their score, an empty
+    table gives an empty result, and extra columns are ignored.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 1 << 20):
@@ -164,7 +166,10 @@ def score(docs: DataFrame, network: Network) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, network: Network, least: float = 0.5) -> DataFrame:
-    """The documents that score ``least`` or more, columns unchanged."""
+    """The documents that score ``least`` or more, columns unchanged.
+
+    A null text counts as empty.  Repeated rows stay or go together; an empty table stays empty.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 1 << 20):

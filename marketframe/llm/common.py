@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketframe.session import checkpoint_root
+from marketframe.session import checkpoint_root, discard
 
 #: A word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,6 +20,15 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+#: Folders of the steps that ``steps_removed`` removes at its end.
+_steps: list[list[str]] = []
+
+
+def step_folder(spark: SparkSession) -> str:
+    """A new folder for an intermediate table, shared by all machines."""
+    return f"{checkpoint_root(spark)}/steps/{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
@@ -26,11 +36,24 @@ def stored(df: DataFrame) -> DataFrame:
     table, from which it chooses its joins.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/steps/{uuid.uuid4().hex}"
+    path = step_folder(spark)
     df.write.parquet(path)
+    if _steps:
+        _steps[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def steps_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``stored`` writes inside, once the block ends; nothing lazy may read it afterwards."""
+    _steps.append([])
+    try:
+        yield
+    finally:
+        for path in _steps.pop():
+            discard(spark, path)
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

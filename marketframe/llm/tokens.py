@@ -11,6 +11,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketframe.llm.common import small_batches, text_or_empty
 
@@ -105,25 +106,36 @@ def tokenizer_at(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def pieces(docs: DataFrame, tokenizer: str, most: int = 2048, end_id: int = 0) -> DataFrame:
+def pieces(docs: DataFrame, tokenizer: str, most: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
     """Tokenize each text, add ``end_id`` and cut it into pieces of at most ``most`` ids.
 
     A null text counts as empty and gives one piece that holds ``end_id`` alone.
-    ``ids_crc32`` is the checksum of a piece's ids as little-endian 32-bit numbers.
+    ``ids_crc32`` is the checksum of a piece's ids as little-endian 32-bit numbers.  ``with_ids``
+    adds the ``ids`` themselves, and ``copy``, a number that all pieces of one row of ``docs``
+    share and no others, so that repeated documents can be told apart.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = tokenizer_at(tokenizer)
         for batch in small_batches(batches, "text"):
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode_all(batch.column("text").to_pylist())):
+            copies = batch.column("copy").to_pylist()
+            for doc_id, copy, ids in zip(batch.column("doc_id").to_pylist(), copies, words.encode_all(batch.column("text").to_pylist())):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), most)):
                     part = ids[start : start + most]
-                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
-
-    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(cut, PIECES)
+                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part), copy, part))
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
+            *cells, parts = zip(*rows)
+            columns = [pa.array(c, t) for c, t in zip(cells, types)]
+            if with_ids:
+                ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).view(np.int32))))
+            else:
+                columns.pop()
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    schema = PIECES + (", copy long, ids array<int>" if with_ids else "")
+    names = [c.split()[0] for c in schema.split(", ")]
+    rows = docs.select("doc_id", text_or_empty().alias("text"), F.monotonically_increasing_id().alias("copy"))
+    return rows.mapInArrow(cut, schema)

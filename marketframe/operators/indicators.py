@@ -101,3 +101,47 @@ def with_ema(df: DataFrame, source: str = "close", target: str = "ema_20",
         return pdf
 
     return df.groupBy("ticker").applyInPandas(ema_group, schema=out_schema)
+
+
+#: Typical prices closer than this part of their size count as equal.
+NEARLY = 1e-9
+
+
+def textbook_indicators(bars: DataFrame, n: int = 14) -> DataFrame:
+    """Balance of power, Williams %R, CCI, on-balance volume, money flow and true range of each bar.
+
+    Windows hold ``n`` bars up to the current one; where bars are missing or a divisor is zero, the
+    value is NULL.  The true range starts as the mean of the first ``n`` ranges and then moves by
+    ``1 / n`` towards each new one.
+    """
+    w, frame = by_ticker(), last_rows(n)
+    place, high, low = F.row_number().over(w), F.max("high").over(frame), F.min("low").over(frame)
+    typical = (F.col("high") + F.col("low") + F.col("close")) / 3
+    base = bars.select(
+        "date", "ticker", "open", "high", "low", "close", F.coalesce("volume", F.lit(0)).alias("volume"), typical.alias("t"),
+        F.lag("close").over(w).alias("before"), F.lag(typical).over(w).alias("t_before"), place.alias("place"),
+        ratio(F.col("close") - F.col("open"), F.col("high") - F.col("low")).alias("bop"),
+        F.when(place >= n, ratio(F.lit(-100.0) * (high - F.col("close")), high - low)).alias("willr"),
+    )
+    moved = F.abs(F.col("t") - F.col("t_before")) > NEARLY * F.greatest("t", "t_before")
+    flow = F.col("t") * F.col("volume")
+    signed = F.when(F.col("before").isNull() | (F.col("close") > F.col("before")), F.col("volume")).when(F.col("close") < F.col("before"), -F.col("volume")).otherwise(F.lit(0))
+    spread = F.greatest("high", "before") - F.least("low", "before")
+    base = base.select(
+        "date", "ticker", "place", "t", "bop", "willr", signed.alias("signed"), F.when(F.col("before").isNotNull(), spread).alias("spread"),
+        F.when(moved & (F.col("t") > F.col("t_before")), flow).otherwise(F.lit(0.0)).alias("up"),
+        F.when(moved & (F.col("t") < F.col("t_before")), flow).otherwise(F.lit(0.0)).alias("down"),
+    )
+    mean, held = F.avg("t").over(frame), F.collect_list("t").over(frame)
+    up, down = F.sum("up").over(frame), F.sum("down").over(frame)
+    level = F.max("t").over(frame) - F.min("t").over(frame) <= NEARLY * F.max("t").over(frame)
+    windows = base.select(
+        "date", "ticker", "place", "t", "bop", "willr", F.sum("signed").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("double").alias("obv"),
+        F.when(F.col("place") > n, ratio(F.lit(100.0) * up, up + down)).alias("mfi"),
+        F.when((F.col("place") >= n) & ~level, mean).alias("mean"), held.alias("held"),
+        F.when(F.col("place") == n + 1, F.avg("spread").over(frame)).when(F.col("place") > n + 1, F.col("spread")).alias("spread"),
+    )
+    deviation = F.aggregate("held", F.lit(0.0), lambda total, t: total + F.abs(t - F.col("mean"))) / n
+    cci = ratio(F.col("t") - F.col("mean"), F.lit(0.015) * deviation).alias("cci")
+    ranged = windows.select("date", "ticker", "bop", "willr", cci, "obv", "mfi", "spread")
+    return with_ema(ranged, "spread", "atr", 1.0 / n).drop("spread")

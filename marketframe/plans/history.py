@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketframe.operators import bars as bar_ops
 from marketframe.operators import companies as company_ops
 from marketframe.operators import splits
+from marketframe.operators.indicators import textbook_indicators
 from marketframe.operators.validity import as_of
 from marketframe.schemas import COMPANY_COLUMNS, PRICE_COLUMNS, PRICE_KEY
 from marketframe.session import checkpoint_root, warehouse_for
@@ -148,3 +149,8 @@ def sector_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = company_history(spark, data_dir).select("ticker", "sector", "url", "valid_from", "valid_to")
     listed = as_of(points, versions, "ticker", "at", prefer=["url"]).where("valid_from is not null")
     return listed.groupBy("month", "sector").agg(F.count(F.lit(1)).alias("n_tickers"), F.avg("growth").alias("growth"))
+
+
+def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Textbook indicators of every repaired bar."""
+    return textbook_indicators(repaired_prices(spark, data_dir))

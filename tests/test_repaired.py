@@ -77,3 +77,38 @@ def test_version_valid_at_a_time(spark):
     expected = {("A", d): None if d < 1 else "x" if d < 5 else "y" for d in (0, 1, 4, 5, 11, 15, 20, 89, 90, 400)}
     expected |= {("B", d): s for d, s in zip((0, 1, 4, 5, 11, 15, 20, 89, 90, 400), (None, "long", "long", "long", "tie", "short", "long", "long", None, None))}
     assert got == expected | {("C", d): None for d in (0, 1, 4, 5, 11, 15, 20, 89, 90, 400)}
+
+
+def test_textbook_indicators_match_plain_python(spark, odd, repaired):
+    got = {(r.date, r.ticker): r for r in history.technical_indicators(spark, odd).collect()}
+    series = defaultdict(list)
+    for key in sorted(repaired):
+        series[key[1]].append(repaired[key])
+    near = lambda a, b: abs(a - b) <= 1e-9 * max(a, b)
+    assert set(got) == set(repaired)
+    for bars in series.values():
+        t = [(b.high + b.low + b.close) / 3 for b in bars]
+        obv, atr, ranges = 0, None, [None]
+        for i, b in enumerate(bars):
+            frame, ts = bars[max(0, i - 13) : i + 1], t[max(0, i - 13) : i + 1]
+            want = dict.fromkeys(("bop", "willr", "cci", "mfi", "atr"))
+            before = bars[i - 1].close if i else -1
+            obv += (b.volume or 0) * ((b.close > before) - (b.close < before))
+            if b.high > b.low:
+                want["bop"] = (b.close - b.open) / (b.high - b.low)
+            if i >= 13:
+                high, low, m = max(x.high for x in frame), min(x.low for x in frame), sum(ts) / 14
+                want["willr"] = -100 * (high - b.close) / (high - low) if high > low else None
+                want["cci"] = None if near(max(ts), min(ts)) else (t[i] - m) / (0.015 * sum(abs(x - m) for x in ts) / 14)
+            if i:
+                ranges.append(max(b.high, before) - min(b.low, before))
+            if i >= 14:
+                flows = [(t[j] - t[j - 1], t[j] * (bars[j].volume or 0)) for j in range(i - 13, i + 1) if not near(t[j], t[j - 1])]
+                up, down = sum(f for d, f in flows if d > 0), sum(f for d, f in flows if d < 0)
+                want["mfi"] = 100 * up / (up + down) if up + down else None
+                atr = sum(ranges[1:15]) / 14 if i == 14 else (13 * atr + ranges[i]) / 14
+                want["atr"] = atr
+            r = got[b.date, b.ticker]
+            assert r.obv == obv
+            for name, value in want.items():
+                assert r[name] == (None if value is None else pytest.approx(value, rel=1e-6, abs=1e-6)), (name, i)

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.llm.common import stored
-from marketframe.llm.vectors import matrix, ranked, search_blocks, usable
+from marketframe.llm.vectors import matrix, search_shards, usable
 
-SHARD, LINKS, WIDTH, NEAR, BEAM = 4096, 16, 32, 48, 96
+SHARD, LINKS, WIDTH, NEAR, BEAM, UPPER_BEAM = 4096, 16, 32, 48, 96, 32
 INDEX = "shard long, dim int, ids array<array<bigint>>, vectors binary, layers array<binary>, links array<binary>"
 
 
@@ -66,14 +66,41 @@ def link_layer(x: np.ndarray) -> np.ndarray:
     return out
 
 
+def pieces(links: np.ndarray) -> np.ndarray:
+    """For each node, the least node that it reaches over links that go both ways."""
+    n = len(links)
+    a, place = np.nonzero(links >= 0)
+    b = links[a, place].astype(np.int64)
+    both = np.isin(b * n + a, a * n + b)
+    a, b = a[both], b[both]
+    least = np.arange(n)
+    while True:
+        new = least.copy()
+        np.minimum.at(new, a, least[b])
+        new = new[new]
+        if (new == least).all():
+            return least
+        least = new
+
+
 def build_graph(x: np.ndarray, seed: int = 1) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Nodes of each layer, the whole shard first, and their links by place in the layer."""
+    """Nodes of each layer, the whole shard first, and their links by place in the layer.
+
+    A layer holds a random share of the one below and a node of each of its pieces that no
+    links join, so that a search from the top can enter every group of vectors.
+    """
     order = np.random.default_rng(seed).permutation(len(x))
-    layers, n = [np.arange(len(x))], len(x) // LINKS
-    while n > 1:
-        layers.append(np.sort(order[:n]))
-        n //= LINKS
-    return layers, [link_layer(x[nodes]) for nodes in layers]
+    rank = np.argsort(order)
+    layers, links = [np.arange(len(x))], [link_layer(x)]
+    while True:
+        nodes, piece = layers[-1], pieces(links[-1])
+        by_rank = np.argsort(rank[nodes])
+        _, first = np.unique(piece[by_rank], return_index=True)
+        above = np.union1d(nodes[by_rank[: len(nodes) // LINKS]], nodes[by_rank[first]])
+        if len(above) < 2 or 2 * len(above) > len(nodes):
+            return layers, links
+        layers.append(above)
+        links.append(link_layer(x[above]))
 
 
 def _beam(x: np.ndarray, links: np.ndarray, q: np.ndarray, entry: np.ndarray, beam: int, step: int = 4) -> np.ndarray:
@@ -112,10 +139,10 @@ def _beam(x: np.ndarray, links: np.ndarray, q: np.ndarray, entry: np.ndarray, be
 
 def search_graph(x: np.ndarray, layers: list[np.ndarray], links: list[np.ndarray], q: np.ndarray, beam: int = BEAM) -> np.ndarray:
     """The nodes nearest to each query, nearest first; -1 fills up."""
-    entry = np.zeros((len(q), 1), np.int64)
+    entry = np.tile(np.arange(min(len(layers[-1]), beam)), (len(q), 1))
     for level in range(len(layers) - 1, -1, -1):
         nodes = layers[level]
-        found = _beam(x[nodes], links[level], q, entry, beam if level == 0 else min(beam, 12))
+        found = _beam(x[nodes], links[level], q, entry, beam if level == 0 else min(beam, UPPER_BEAM))
         if level == 0:
             return found
         entry = np.where(found >= 0, np.searchsorted(layers[level - 1], nodes[found]), -1)
@@ -150,23 +177,27 @@ def nearest(embeddings: DataFrame, every: int = 100, k: int = 10, beam: int = BE
 
     Queries are the rows whose id is divisible by ``every``; every other row is a candidate.
     Returns ``query_id, rank, vec_id, score`` with exact distances, ties to the smaller id.
-    Vectors that are null, empty, zero or hold null or non-finite components take no part.
+    Vectors that are null, empty, zero or hold null or non-finite components take no part;
+    rows that share an id are candidates each on their own, and an empty table gives none.
     """
     doubles = F.transform("embedding", lambda x: x.cast("double"))
     fit = F.col("vec_id").isNotNull() & usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
     vectors = stored(embeddings.where(fit).select(F.col("vec_id").cast("long"), doubles.alias("vector")))
     queries = vectors.where(F.col("vec_id") % every == 0).withColumnRenamed("vec_id", "query_id")
 
-    def search(row: dict, query_ids: np.ndarray, asked: object) -> tuple:
-        ids, q = row["ids"].as_py(), matrix(asked, np.float64)
+    def load(row: dict) -> tuple:
+        ids = row["ids"].as_py()
         x = np.frombuffer(row["vectors"].as_py()).reshape(len(ids), -1)
         layers = [np.frombuffer(v, np.int64) for v in row["layers"].as_py()]
-        links = [np.frombuffer(v, np.int32).reshape(-1, WIDTH) for v in row["links"].as_py()]
-        out = []
+        return ids, x, layers, [np.frombuffer(v, np.int32).reshape(-1, WIDTH) for v in row["links"].as_py()]
+
+    def search(shard: tuple, query_ids: np.ndarray, asked: object) -> tuple:
+        ids, x, layers, links = shard
+        q, out = matrix(asked, np.float64), []
         for own, vector, found in zip(query_ids.tolist(), q, search_graph(x, layers, links, q, beam)[:, : k + 1]):
             found = found[found >= 0]
             exact = np.sqrt(((x[found] - vector) ** 2).sum(axis=1)).tolist()
             out += [(own, i, d) for node, d in zip(found, exact) for i in ids[node] if i != own]
         return tuple(np.array(c, t) for c, t in zip(zip(*out) if out else ((), (), ()), (np.int64, np.int64, np.float64)))
 
-    return ranked(search_blocks(build_index(vectors, k + 1), queries, search, "double"), k, F.col("score"))
+    return search_shards(build_index(vectors, k + 1), queries, load, search, "double", k)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.common import stored
-from marketframe.llm.vectors import matrix, ranked, search_blocks, usable
+from marketframe.llm.vectors import matrix, search_shards, usable
 
 SHARD, LEVELS, STEP = 8192, 24, 48
 INDEX = "shard long, dim int, ids array<bigint>, vectors binary, postings binary, starts binary, low binary, high binary"
@@ -105,11 +105,14 @@ def top_products(embeddings: DataFrame, every: int = 100, k: int = 10, scale: in
     vectors = stored(whole_numbers(embeddings, scale))
     queries = vectors.where(F.col("vec_id") % every == 0).withColumnRenamed("vec_id", "query_id")
 
-    def search(row: dict, query_ids: np.ndarray, asked: object) -> tuple:
+    def load(row: dict) -> tuple:
         ids = row["ids"].values.to_numpy()
         x = np.frombuffer(row["vectors"].as_py(), np.int64).reshape(len(ids), -1)
-        index = tuple(np.frombuffer(row[c].as_py(), t) for c, t in (("postings", np.int32), ("starts", np.int64), ("low", np.int64), ("high", np.int64)))
+        return ids, x, tuple(np.frombuffer(row[c].as_py(), t) for c, t in (("postings", np.int32), ("starts", np.int64), ("low", np.int64), ("high", np.int64)))
+
+    def search(shard: tuple, query_ids: np.ndarray, asked: object) -> tuple:
+        ids, x, index = shard
         found = [top_k(q, np.flatnonzero(ids == own), x, index, k) for own, q in zip(query_ids, matrix(asked, np.int64))]
         return np.repeat(query_ids, [len(r) for r, _ in found]), ids[np.concatenate([r for r, _ in found])], np.concatenate([s for _, s in found])
 
-    return ranked(search_blocks(build_index(vectors), queries, search, "long"), k, F.col("score").desc())
+    return search_shards(build_index(vectors), queries, load, search, "long", k, largest=True)

@@ -57,8 +57,9 @@ def top_k(q: np.ndarray, skip: np.ndarray, x: np.ndarray, index: tuple, k: int)
     sure[skip] = -np.inf
     members = np.arange(n)
     for done in range(0, len(order), STEP):
-        for s in order[done : done + STEP]:
-            sure[post[starts[filled[s]] : starts[filled[s] + 1]]] += gain[s]
+        taken = order[done : done + STEP]
+        rows = [post[a:b] for a, b in zip(starts[filled[taken]], starts[filled[taken] + 1])]
+        sure += np.bincount(np.concatenate(rows), np.repeat(gain[taken], [len(r) for r in rows]), n)
         rest = order[done + STEP :]
         unseen = np.zeros(d)
         np.maximum.at(unseen, dim[rest], impact[rest])

@@ -1,7 +1,9 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.ml.binning import coded_blocks, fit_binning
+from marketframe.ml import trees
+from marketframe.ml.binning import Binning, coded_blocks, fit_binning
 from marketframe.ml.models import ModelParams, Scorer, fit
 from marketframe.plans import features, models
 
@@ -95,3 +97,33 @@ def test_models_take_unknown_levels(planted):
 def test_unknown_model_name_fails(spark, tiny):
     with pytest.raises(ValueError):
         models.predict_probability(spark, tiny, model_name="Nope")
+
+
+def _noise(n, levels=300):
+    """Codes of two numeric columns and one with many levels, with labels; made up for the test."""
+    rng = np.random.default_rng(5)
+    binning = Binning(("a", "b"), (tuple(range(63)),) * 2, ("c",), (tuple(map(str, range(levels))),))
+    codes = np.stack([rng.integers(0, size, n) for size in (64, 64, levels)]).astype(np.int16)
+    return binning, codes, ((codes[0] > 40) ^ (codes[2] % 7 == 0) ^ (rng.random(n) < 0.2)).astype(float)
+
+
+def test_rows_are_summed_once_per_smaller_child(monkeypatch):
+    binning, codes, label = _noise(60_000)
+    params = trees.TreeParams(depth=12, share=0.05)
+    summed, sum_cells = [], trees.sum_cells
+    monkeypatch.setattr(trees, "sum_cells", lambda binning, codes, *w: summed.append(codes.shape[1]) or sum_cells(binning, codes, *w))
+    one_by_one = trees.grow(binning, codes, label, np.ones(len(label)), params)
+    # levels of a variable leave few rows each, so a long chain of large nodes costs little more than its root
+    assert len(summed) > 5 and sum(summed) < 2.5 * len(label)
+    monkeypatch.setattr(trees, "SMALL_NODE", 1 << 20)
+    together = trees.grow(binning, codes, label, np.ones(len(label)), params)
+    assert sorted(map(tuple, one_by_one.values)) == sorted(map(tuple, together.values))
+
+
+def test_rows_that_stand_together_skip_tests_that_do_not_tell_them_apart():
+    binning, codes, label = _noise(20_000)
+    nodes = trees.grow(binning, codes, label, np.ones(len(label)), trees.TreeParams(depth=12, share=0.05))
+    model = trees.Trees(binning, nodes)
+    few = codes[:, codes[2] == 3]
+    assert (model.total(few) == model.total(codes)[codes[2] == 3]).all()
+    assert (model.column[model.shortcuts(few)] != 2).all()

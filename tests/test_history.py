@@ -155,3 +155,15 @@ def test_resumed_load_reads_landed_bars_once_per_start(spark, tmp_path, monkeypa
     assert load(stop_after_commits=1).count() == 4 and load().count() == 16 and len(reads) == 2
     assert load().count() == 16
     assert not list((tmp_path / "out").glob("*__staged/v-*"))
+
+
+def test_number_of_commits_does_not_grow_with_the_runs(spark, tmp_path, monkeypatch):
+    bars, requests = downloads(spark, [(r, "A", D + dt.timedelta(days=r), float(r), at(r)) for r in range(1, 13)])
+    bars.write.parquet(f"{tmp_path}/in/bar_downloads.parquet")
+    requests.withColumn("run_id", F.col("request_id")).dropDuplicates(["request_id"]).crossJoin(spark.range(30).toDF("more")).select(
+        *[(F.col(c) + 1000 * F.col("more")).alias(c) if c in ("run_id", "request_id") else c for c in requests.columns]
+    ).write.parquet(f"{tmp_path}/in/download_requests.parquet")
+    monkeypatch.setattr(loads, "MOST_COMMITS", 3)
+    assert loads.load_requests_resumably(spark, f"{tmp_path}/in", str(tmp_path / "out")).count() == 12
+    commits = spark.read.json(f"{tmp_path}/out/prices_resumable__committed_requests/_commits")
+    assert sorted(r[0] for r in commits.select("n_rows").collect()) == [120, 240, 360]

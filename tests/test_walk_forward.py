@@ -84,3 +84,27 @@ def test_fit_rows_are_bounded_and_features_kept(spark, tiny):
     assert bounded(rows, n).count() == n
     assert 0.7 * n < 2 * bounded(rows, n // 2).count() < 1.3 * n
     assert ModelParams().max_fit_rows > 0
+
+
+def test_models_share_one_copy_of_the_rows(spark, tiny, tmp_path, monkeypatch):
+    home, calls, model_rows = str(tmp_path), [], models.model_rows
+    rows, numeric = model_rows(features.feature_rows(spark, tiny))
+    for name in models.MODEL_NAMES:
+        models.fit(name, rows, numeric, ModelParams(trees=3, rounds=3)).save(spark, home)
+    monkeypatch.setattr(models, "model_rows", lambda *a: calls.append(1) or model_rows(*a))
+    scored = models.scores_by_model(spark, tiny, warehouse=home)
+    assert list(scored) == list(models.MODEL_NAMES) and len(calls) == 1
+    assert {s.where("probability between 0 and 1").count() for s in scored.values()} == {rows.count()}
+
+
+def test_scores_are_computed_once_for_both_grains(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def score(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(50).selectExpr("date_add(date'2024-01-01', int(id)) date", "'A' ticker", "0.6D probability", "1.1D growth_future_30d")
+    report = models.evaluate(rows.mapInArrow(score, rows.schema), "model")
+    assert report.where("total_trades = 50").count() == 6 and seen.value == 50

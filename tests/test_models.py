@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +128,16 @@ def test_rows_that_stand_together_skip_tests_that_do_not_tell_them_apart():
     few = codes[:, codes[2] == 3]
     assert (model.total(few) == model.total(codes)[codes[2] == 3]).all()
     assert (model.column[model.shortcuts(few)] != 2).all()
+
+
+def test_a_split_only_sums_the_columns_of_its_share():
+    binning = Binning(("a", "b"), ((1.0,), (1.0,)), ("ticker",), (tuple(map(str, range(500))),))
+    asked = set()
+
+    def cells(column: int) -> np.ndarray:
+        asked.add(column)
+        return np.stack([np.ones(binning.sizes[column]), np.arange(binning.sizes[column]) % 2])
+
+    params = trees.TreeParams(share=0.05, depth=17)
+    assert trees.best_split(binning, cells, 501.0, 250.0, params, 0, 1).column[0] == 2
+    assert asked == {2}

@@ -141,3 +141,12 @@ def test_a_split_only_sums_the_columns_of_its_share():
     params = trees.TreeParams(share=0.05, depth=17)
     assert trees.best_split(binning, cells, 501.0, 250.0, params, 0, 1).column[0] == 2
     assert asked == {2}
+
+
+def test_rows_that_a_tree_does_not_tell_apart_are_not_sent_down(monkeypatch):
+    binning = Binning(("a",), ((1.0,),), ("ticker",), (("X", "Y", "Z"),))
+    nodes = pd.DataFrame([(0, 1, 1, 2, 0.0), (0, 2, -1, 0, 0.25), (0, 3, -1, 0, 1.0)], columns=["tree", "node", "column", "code", "value"])
+    fitted = trees.Trees(binning, nodes)
+    assert fitted.total(np.array([[0, 1, 1], [0, 2, 1]])).tolist() == [0.25, 1.0, 0.25]
+    monkeypatch.setattr(trees.Trees, "leaves", None)
+    assert fitted.total(np.array([[0, 1, 1], [0, 1, 1]])).tolist() == [0.25] * 3

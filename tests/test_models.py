@@ -150,3 +150,12 @@ def test_rows_that_a_tree_does_not_tell_apart_are_not_sent_down(monkeypatch):
     assert fitted.total(np.array([[0, 1, 1], [0, 2, 1]])).tolist() == [0.25, 1.0, 0.25]
     monkeypatch.setattr(trees.Trees, "leaves", None)
     assert fitted.total(np.array([[0, 1, 1], [0, 1, 1]])).tolist() == [0.25] * 3
+
+
+def test_trees_of_a_forest_are_spread_over_tasks(planted):
+    rows, numeric = planted
+    binning = fit_binning(rows, rows, numeric)
+    params = trees.TreeParams(trees=8 * trees.TREES_A_TASK, depth=3, share=0.1, bootstrap=True)
+    grown = trees.fit_trees(coded_blocks(rows, binning), binning, params)
+    busy = grown.groupBy(F.spark_partition_id()).agg(F.count_distinct("tree").alias("trees"))
+    assert busy.count() >= 5 and grown.select("tree").distinct().count() == params.trees

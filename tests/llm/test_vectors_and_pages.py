@@ -176,6 +176,18 @@ def test_large_hosts_lose_the_same_lines_in_parts(spark, monkeypatch, part_bytes
     assert got == {i: s + f"\n{seldom}" * (i % 3 == 0) for i, s in enumerate(stories)} | {2000: stories[1]}
 
 
+@pytest.mark.parametrize("part_bytes", [8 << 20, 2000])
+def test_hosts_are_judged_as_a_whole_whatever_their_size(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(pages, "PART_BYTES", part_bytes)
+    often, seldom = "<p>Open all week</p>", "<p>Closed on most days</p>"
+    # 300 distinct texts need 227 holders, and pages of equal text count once
+    rows = [page(i, f"<p>Story {i}</p>{often * (i < 227)}{seldom * (i >= 74)}") for i in range(300)]
+    rows += [page(1000 + i, f"<p class=x{i}>Story 299</p>{seldom}") for i in range(40)] + [(None, "http://h.example.com/x", None, 1, None)]
+    expected = {i: f"Story {i}" + "\nClosed on most days" * (i >= 74) for i in range(300)}
+    assert texts_of(spark, rows[:-1]) == expected | {1000 + i: expected[299] for i in range(40)}
+    assert texts_of(spark, rows[-1:]) == {None: ""}
+
+
 def test_boilerplate_matches_brute_force():
     r = np.random.default_rng(6)
     for _ in range(40):

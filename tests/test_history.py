@@ -1,6 +1,7 @@
 """Revisions of bars, company lists over time, download plans and daily merges, on made-up rows."""
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -167,3 +168,14 @@ def test_number_of_commits_does_not_grow_with_the_runs(spark, tmp_path, monkeypa
     assert loads.load_requests_resumably(spark, f"{tmp_path}/in", str(tmp_path / "out")).count() == 12
     commits = spark.read.json(f"{tmp_path}/out/prices_resumable__committed_requests/_commits")
     assert sorted(r[0] for r in commits.select("n_rows").collect()) == [120, 240, 360]
+
+
+def test_updates_of_long_histories_take_linear_time(spark):
+    day = F.date_add(F.lit("1800-01-01").cast("date"), F.col("id").cast("int"))
+    price = (F.col("id") % 7 + 1).cast("double")
+    bars = spark.range(40_000).select(day.alias("date"), F.lit("A").alias("ticker"), *[price.alias(c) for c in ("open", "high", "low", "close")], F.col("id").alias("volume"))
+    changed = bars.where(F.col("volume").isin(10, 50, 39_990)).select("date", "ticker")
+    started = time.time()
+    found = {r.volume for r in loads.stale_rows(bars, changed).collect()}
+    assert time.time() - started < 40
+    assert found == {*range(10, 150), *range(39_990, 40_000)}

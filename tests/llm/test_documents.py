@@ -94,6 +94,15 @@ def test_words_that_end_in_several_marks_keep_their_ids(tokenizer):
         assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_words_met_again_in_other_texts_keep_their_ids(tokenizer):
+    from tokenizers import Tokenizer
+
+    texts = ["", "H\u0331e h\u0331e HE he he. He; \u0130a. i\u0307a", "he\nhe\tHe \u00dcber \u00fcber, <|ENDOFTEXT|> <|endoftext|>", "he.he 12. 12,5 a1. \u4e2d\u6587. he"]
+    plain, words = Tokenizer.from_file(tokenizer), tokens.WordTokenizer(tokenizer, most_chars=20)
+    for some in (texts[:2], texts[1:], texts[::-1], [""]):
+        assert [ids.tolist() for ids in words.encode_all(some)] == [plain.encode(t, add_special_tokens=False).ids for t in some]
+
+
 def test_simhash_groups_match_all_pairs(docs):
     def fingerprint(text):
         words = (text or "").encode().lower().split()

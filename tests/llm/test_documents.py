@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -103,6 +104,17 @@ def test_words_met_again_in_other_texts_keep_their_ids(tokenizer):
         assert [ids.tolist() for ids in words.encode_all(some)] == [plain.encode(t, add_special_tokens=False).ids for t in some]
 
 
+def test_encoding_passages_takes_little_memory():
+    texts = ["Some plain words, with a mark. " * 100] * 300
+    quality.encode(texts[:1])
+    tracemalloc.start()
+    try:
+        quality.encode(texts)
+        assert tracemalloc.get_traced_memory()[1] < 35 * sum(map(len, texts))
+    finally:
+        tracemalloc.stop()
+
+
 def test_simhash_groups_match_all_pairs(docs):
     def fingerprint(text):
         words = (text or "").encode().lower().split()
